@@ -57,18 +57,17 @@ def _lcs_bitparallel(a: list[str], b: list[str], la: np.ndarray, lb: np.ndarray)
     n = len(a)
     if n == 0:
         return np.zeros(0, dtype=np.int64)
-    wa = int(la.max())
+    wa = -(-int(la.max()) // 8) * 8
     wb = int(lb.max())
     A = _code_matrix(a, la, wa, _PAD_A)
     B = _code_matrix(b, lb, wb, _PAD_B)
     V = np.full(n, np.uint64(0xFFFFFFFFFFFFFFFF), dtype=np.uint64)
-    pad_cols = _WORD - A.shape[1]
+    packed = np.zeros((n, 8), dtype=np.uint8)
+    words = packed.view("<u8").ravel()
     for j in range(wb):
         eq = A == B[:, j][:, None]
-        if pad_cols:
-            eq = np.pad(eq, ((0, 0), (0, pad_cols)))
-        pm = np.packbits(eq, axis=1, bitorder="little").view("<u8").ravel()
-        U = V & pm
+        packed[:, : wa // 8] = np.packbits(eq, axis=1, bitorder="little")
+        U = V & words
         nv = (V + U) | (V - U)
         V = np.where(j < lb, nv, V)
     low = np.where(
@@ -102,8 +101,9 @@ def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
     out = np.zeros(n, dtype=np.int64)
     # LCS is symmetric: put the shorter string in the 64-bit word.
     swap = lb < la
-    sa = [b[i] if swap[i] else a[i] for i in range(n)]
-    sb = [a[i] if swap[i] else b[i] for i in range(n)]
+    flags = swap.tolist()
+    sa = [y if f else x for x, y, f in zip(a, b, flags)]
+    sb = [x if f else y for x, y, f in zip(a, b, flags)]
     sla = np.where(swap, lb, la)
     slb = np.where(swap, la, lb)
     short = sla <= _WORD

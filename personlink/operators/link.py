@@ -29,6 +29,7 @@ from personlink.config import LinkSettings
 from personlink.functions.similarity import string_ratio
 from personlink.operators.blocking import plan_passes
 from personlink.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from personlink.session import materialize
 
 PAIR_COLUMNS = (
     "row_no", "id_number", "name_norm", "birth_date", "gender_norm",
@@ -138,14 +139,15 @@ def candidate_pairs(
 
 
 def middle_score(
-    s_given: Column, s_middle: Column, t_given: Column, t_middle: Column, kernel: str
+    s_given: Column, s_middle: Column, t_given: Column, t_middle: Column, middle_ratio: Column
 ) -> Column:
     """Middle-name score: ratio of both middles, else the one-sided initial rule."""
+
     def initial(c: Column) -> Column:
         return F.substring(c, 1, 1)
 
     return (
-        F.when(s_middle.isNotNull() & t_middle.isNotNull(), string_ratio(s_middle, t_middle, kernel))
+        F.when(s_middle.isNotNull() & t_middle.isNotNull(), middle_ratio)
         .when(s_middle.isNotNull(), F.when(initial(s_middle) == initial(t_given), 100).otherwise(0))
         .when(t_middle.isNotNull(), F.when(initial(s_given) == initial(t_middle), 100).otherwise(0))
         .otherwise(0)
@@ -153,17 +155,25 @@ def middle_score(
 
 
 def name_components(pairs: DataFrame, kernel: str = "indel") -> DataFrame:
-    """Adds surname_ratio, given_ratio, middle_score and token_sort_ratio."""
-    return pairs.select(
+    """Adds surname_ratio, given_ratio, middle_score and token_sort_ratio.
+
+    All four ratios are evaluated in one Arrow pass; the middle ratio is NULL
+    unless both names have a middle part.
+    """
+    with_ratios = pairs.select(
         "*",
         string_ratio(F.col("s_surname"), F.col("t_surname"), kernel).alias("surname_ratio"),
         string_ratio(F.col("s_given_name"), F.col("t_given_name"), kernel).alias("given_ratio"),
-        middle_score(
-            F.col("s_given_name"), F.col("s_middle_name"),
-            F.col("t_given_name"), F.col("t_middle_name"), kernel,
-        ).alias("middle_score"),
+        string_ratio(F.col("s_middle_name"), F.col("t_middle_name"), kernel).alias("_middle_ratio"),
         string_ratio(F.col("s_sorted_key"), F.col("t_sorted_key"), kernel).alias("token_sort_ratio"),
     )
+    return with_ratios.withColumn(
+        "middle_score",
+        middle_score(
+            F.col("s_given_name"), F.col("s_middle_name"),
+            F.col("t_given_name"), F.col("t_middle_name"), F.col("_middle_ratio"),
+        ),
+    ).drop("_middle_ratio")
 
 
 def name10() -> Column:
@@ -269,7 +279,7 @@ def link(
             F.lit(True).alias("is_exact"),
         )
     )
-    rest = unlinked(src, exact, by)
+    rest = materialize(unlinked(src, exact, by).where(F.col("name_norm").isNotNull()))
     fuzzy = best_match(similarity_join(rest, tgt, settings, by, hot_rows=hot_rows), by).withColumn(
         "is_exact", F.lit(False)
     )

@@ -78,6 +78,12 @@ def salted_join(
         .withColumn("_salt_left", F.explode(F.sequence(F.lit(0), split_left - 1)))
         .drop("_split_left", "_split_right")
     )
-    return left_s.join(right_s, keys + ["_salt_left", "_salt_right"]).drop(
+    # Hash-partition both sides on the full join key: the pair work that follows
+    # spreads over the session's shuffle partitions even when one side is tiny.
+    join_keys = keys + ["_salt_left", "_salt_right"]
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_s = left_s.repartition(n, *join_keys)
+    right_s = right_s.repartition(n, *join_keys)
+    return left_s.join(right_s, join_keys).drop(
         "_salt_left", "_salt_right"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from personlink.functions import names
 from personlink.functions.dates import standardize_date_any
 from personlink.functions.gender import normalize_gender
+from personlink.session import spread
 
 NAME_COL = "individual_name"
 DATE_COL = "individual_birthdate"
@@ -46,11 +47,22 @@ def standardize(
     """
     date_type = df.schema[DATE_COL].dataType.simpleString()
     profession = F.col(profession_col) if profession_col else F.lit(None).cast("string")
-    base = df.select(
+    raw = spread(
+        df.select(
+            *[F.col(c) for c in by],
+            F.col(row_col).cast("long").alias("row_no"),
+            F.col(id_col).cast("string").alias("id_number"),
+            profession.alias("profession"),
+            NAME_COL,
+            DATE_COL,
+            GENDER_COL,
+        )
+    )
+    base = raw.select(
         *[F.col(c) for c in by],
-        F.col(row_col).cast("long").alias("row_no"),
-        F.col(id_col).cast("string").alias("id_number"),
-        profession.alias("profession"),
+        "row_no",
+        "id_number",
+        "profession",
         names.normalize_name(F.col(NAME_COL)).alias("name_norm"),
         standardize_date_any(F.col(DATE_COL), date_type).alias("birth_date"),
         normalize_gender(F.col(GENDER_COL).cast("string")).alias("gender_norm"),

@@ -40,9 +40,22 @@ def links_from_keys(keys: KeyTables, settings: LinkSettings = LinkSettings()) ->
     return L.link(keys.src, keys.tgt, settings)
 
 
+@dataclass
+class LinkRun:
+    """Key tables and the materialised link table of one run."""
+
+    keys: KeyTables
+    links: DataFrame
+
+
+def link_run(spark: SparkSession, data_dir: str, settings: LinkSettings = LinkSettings()) -> LinkRun:
+    keys = key_tables(spark, data_dir)
+    return LinkRun(keys, materialize(links_from_keys(keys, settings)))
+
+
 def link_table(spark: SparkSession, data_dir: str, settings: LinkSettings = LinkSettings()) -> DataFrame:
     """Materialised link table with points and is_exact (reused downstream)."""
-    return materialize(links_from_keys(key_tables(spark, data_dir), settings))
+    return link_run(spark, data_dir, settings).links
 
 
 def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +92,7 @@ def unlinked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fuzzy_sources(keys: KeyTables) -> DataFrame:
     exact = L.exact_link(keys.src, keys.tgt)
-    return L.unlinked(keys.src, exact).where(F.col("name_norm").isNotNull())
+    return materialize(L.unlinked(keys.src, exact).where(F.col("name_norm").isNotNull()))
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

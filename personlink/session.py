@@ -34,3 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan at least the cluster's default parallelism.
+
+    A table stored as one large row group scans in a single task; the regular
+    expressions of standardisation then run on one core. Inputs that already
+    have enough partitions (any large table) are left as they are, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
