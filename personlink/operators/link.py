@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from personlink.config import LinkSettings
 from personlink.functions.similarity import string_ratio
@@ -135,6 +136,12 @@ def candidate_pairs(
         if not p.date_equal:
             pairs = pairs.where(~F.coalesce(F.col("s_birth_date") == F.col("t_birth_date"), F.lit(False)))
         out.append(pairs)
+    if not out:
+        # Nothing can reach the threshold: an empty pair table of the same shape.
+        s = src.select(*[F.col(c) for c in by], *[F.col(c).alias("s_" + c) for c in PAIR_COLUMNS])
+        t = tgt.select(*[F.col(c).alias("t_" + c) for c in PAIR_COLUMNS])
+        fields = s.schema.fields + t.schema.fields
+        return src.sparkSession.createDataFrame([], StructType(fields))
     return reduce(DataFrame.unionByName, out)
 
 
