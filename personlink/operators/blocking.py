@@ -69,15 +69,32 @@ class NameKeys:
 
 @dataclass(frozen=True)
 class Pass:
-    """One equi-join pass: agree on date or not, require gender, name keys."""
+    """One equi-join pass.
+
+    ``date_equal``: pairs share a known birthdate (else: not both known and
+    equal). ``gender``: 'any', 'equal' (join key) or 'differ' (not both known
+    and equal). ``method``: 'keys' joins on the token keys; 'prefix' joins on
+    the rarest characters of the surname (see :mod:`.prefix`), for budgets too
+    large for token keys; ``min_surname_ratio`` is then the surname ratio every
+    qualifying pair reaches.
+    """
 
     date_equal: bool
-    gender_equal: bool
+    gender: str
     keys: NameKeys
+    method: str = "keys"
+    min_surname_ratio: int = 0
+    min_given_ratio: int = 0
+
+    @property
+    def gender_equal(self) -> bool:
+        return self.gender == "equal"
 
     @property
     def is_broad(self) -> bool:
         """True when the pass has no selective equi-key at all."""
+        if self.method == "prefix":
+            return self.min_surname_ratio <= 0 and self.min_given_ratio <= 0
         return (
             not self.date_equal
             and not self.keys.uses_given
@@ -116,6 +133,29 @@ def _coarser(a: NameKeys, b: NameKeys) -> NameKeys:
     return NameKeys(pick(a.given_cutoff, b.given_cutoff), pick(a.surname_cutoff, b.surname_cutoff))
 
 
+def _min_ratio(need: int, weight: int) -> int:
+    """Token ratio below which a pair of unequal names cannot reach ``need``."""
+    budget = 1000 - need
+    return max(math.ceil(100 - budget / weight), 0)
+
+
+# Token keys whose given-name cut-off is below this length leave almost every
+# given name as '*'; character prefix filtering is far more selective then.
+WEAK_GIVEN_CUTOFF = 5
+
+
+def _pass(date: int, gender: str, need: int) -> Pass:
+    keys = _keys(need)
+    candidate = Pass(bool(date), gender, keys)
+    weak = keys.given_cutoff is not None and keys.given_cutoff < WEAK_GIVEN_CUTOFF
+    if gender == "equal" and not date and (candidate.is_broad or weak):
+        return Pass(
+            bool(date), gender, keys, "prefix",
+            _min_ratio(need, SURNAME_WEIGHT), _min_ratio(need, GIVEN_WEIGHT),
+        )
+    return candidate
+
+
 def plan_passes(settings: LinkSettings) -> list[Pass]:
     """The passes that together hold every pair able to reach the threshold."""
     if any(w < 0 for w in settings.integer_weights):
@@ -127,11 +167,17 @@ def plan_passes(settings: LinkSettings) -> list[Pass]:
         if with_gender is None and without_gender is None:
             continue
         if without_gender is None:
-            passes.append(Pass(bool(date), True, _keys(with_gender)))
-        elif with_gender is None:
-            passes.append(Pass(bool(date), False, _keys(without_gender)))
+            passes.append(_pass(date, "equal", with_gender))
+            continue
+        if with_gender is None:
+            passes.append(_pass(date, "any", without_gender))
+            continue
+        merged = Pass(bool(date), "any", _coarser(_keys(with_gender), _keys(without_gender)))
+        if not merged.is_broad:
+            passes.append(merged)
         else:
-            passes.append(Pass(bool(date), False, _coarser(_keys(with_gender), _keys(without_gender))))
+            passes.append(_pass(date, "equal", with_gender))
+            passes.append(_pass(date, "differ", without_gender))
     for p in passes:
         if p.is_broad and not settings.allow_broad_blocking:
             raise ValueError(

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from personlink.config import LinkSettings
 from personlink.functions.similarity import string_ratio
 from personlink.operators.blocking import plan_passes
+from personlink.operators.prefix import element_frequencies, prefix_keys
 from personlink.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from personlink.session import materialize
 
@@ -103,48 +104,73 @@ def candidate_pairs(
     """
     src = src.where(F.col("name_norm").isNotNull())
     tgt = tgt.where(F.col("name_norm").isNotNull())
-    passes = plan_passes(settings)
-    out = []
-    for p in passes:
-        keys: list[tuple[str, Column]] = []
-        if p.date_equal:
-            keys.append(("_k_date", F.col("birth_date")))
-        if p.gender_equal:
-            keys.append(("_k_gender", F.col("gender_norm")))
-        if p.keys.uses_given:
-            keys.append(("_k_given", _token_key(F.col("given_name"), p.keys.given_cutoff)))
-        if p.keys.uses_surname:
-            keys.append(("_k_surname", _token_key(F.col("surname"), p.keys.surname_cutoff)))
-        key_names = [k for k, _ in keys]
-
-        def side(df: DataFrame, prefix: str) -> DataFrame:
-            cols = [F.col(c) for c in by] + [expr.alias(k) for k, expr in keys]
-            cols += [F.col(c).alias(prefix + c) for c in PAIR_COLUMNS]
-            projected = df.select(*cols)
-            for k in key_names:
-                projected = projected.where(F.col(k).isNotNull())
-            return projected
-
-        pairs = salted_join(
-            side(src, "s_"),
-            side(tgt, "t_"),
-            _by(by) + key_names,
-            "s_row_no",
-            "t_row_no",
-            hot_rows=hot_rows,
-        ).drop(*key_names)
-        if not p.date_equal:
-            pairs = pairs.where(~F.coalesce(F.col("s_birth_date") == F.col("t_birth_date"), F.lit(False)))
-        out.append(pairs)
+    out = [_pass_pairs(src, tgt, p, by, hot_rows) for p in plan_passes(settings)]
     if not out:
         # Nothing can reach the threshold: an empty pair table of the same shape.
         s = src.select(*[F.col(c) for c in by], *[F.col(c).alias("s_" + c) for c in PAIR_COLUMNS])
         t = tgt.select(*[F.col(c).alias("t_" + c) for c in PAIR_COLUMNS])
-        fields = s.schema.fields + t.schema.fields
-        return src.sparkSession.createDataFrame([], StructType(fields))
+        return src.sparkSession.createDataFrame([], StructType(s.schema.fields + t.schema.fields))
     return reduce(DataFrame.unionByName, out)
 
 
+def _pass_pairs(src: DataFrame, tgt: DataFrame, p, by: Sequence[str], hot_rows: int) -> DataFrame:
+    """The pairs of one blocking pass (see :mod:`.blocking`)."""
+    keys: list[tuple[str, Column]] = []
+    if p.date_equal:
+        keys.append(("_k_date", F.col("birth_date")))
+    if p.gender_equal:
+        keys.append(("_k_gender", F.col("gender_norm")))
+    prefix = p.method == "prefix"
+    if prefix:
+        s_cut, g_cut = p.keys.surname_cutoff, p.keys.given_cutoff
+        s_freq = element_frequencies([src, tgt], s_cut, "surname")
+        g_freq = element_frequencies([src, tgt], g_cut, "given_name")
+
+        def with_prefixes(df: DataFrame) -> DataFrame:
+            sur = prefix_keys(df, "row_no", s_cut, p.min_surname_ratio, s_freq, "surname", "prefix")
+            giv = prefix_keys(df, "row_no", g_cut, p.min_given_ratio, g_freq, "given_name", "gprefix")
+            return df.join(sur, "row_no").join(giv, "row_no")
+
+        src, tgt = with_prefixes(src), with_prefixes(tgt)
+        pair_key = F.explode(
+            F.flatten(F.transform("prefix", lambda e: F.transform("gprefix", lambda g: F.concat(e, F.lit("|"), g))))
+        )
+        keys.append(("_k_element", pair_key))
+    else:
+        if p.keys.uses_given:
+            keys.append(("_k_given", _token_key(F.col("given_name"), p.keys.given_cutoff)))
+        if p.keys.uses_surname:
+            keys.append(("_k_surname", _token_key(F.col("surname"), p.keys.surname_cutoff)))
+    key_names = [k for k, _ in keys]
+    extra = ["prefix", "gprefix"] if prefix else []
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        cols = [F.col(c) for c in by] + [expr.alias(k) for k, expr in keys]
+        cols += [F.col(c).alias(tag + c) for c in list(PAIR_COLUMNS) + extra]
+        projected = df.select(*cols)
+        for k in key_names:
+            projected = projected.where(F.col(k).isNotNull())
+        return projected
+
+    pairs = salted_join(
+        side(src, "s_"), side(tgt, "t_"), _by(by) + key_names, "s_row_no", "t_row_no", hot_rows=hot_rows
+    )
+    if prefix:
+        first = F.concat(
+            F.element_at(F.array_intersect("s_prefix", "t_prefix"), 1),
+            F.lit("|"),
+            F.element_at(F.array_intersect("s_gprefix", "t_gprefix"), 1),
+        )
+        pairs = pairs.where(F.col("_k_element") == first)
+        pairs = pairs.drop("s_prefix", "t_prefix", "s_gprefix", "t_gprefix")
+    pairs = pairs.drop(*key_names)
+    if not p.date_equal:
+        pairs = pairs.where(~F.coalesce(F.col("s_birth_date") == F.col("t_birth_date"), F.lit(False)))
+    if p.gender == "differ":
+        pairs = pairs.where(~F.coalesce(F.col("s_gender_norm") == F.col("t_gender_norm"), F.lit(False)))
+    return pairs
+
+
 def middle_score(
     s_given: Column, s_middle: Column, t_given: Column, t_middle: Column, middle_ratio: Column
 ) -> Column:

@@ -60,3 +60,37 @@ def test_no_cartesian_product_in_plan(spark, sf0001):
     keys = linking.key_tables(spark, sf0001)
     plan = L.link(keys.src, keys.tgt)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_sweep_agrees_with_links_at_each_threshold(spark, sf0001):
+    from personlink.plans import analytics
+
+    sweep = {r["threshold"]: (r["n_linked"], r["n_fuzzy"]) for r in analytics.threshold_sweep(spark, sf0001).collect()}
+    assert sorted(sweep) == list(range(60, 102))
+    keys = linking.key_tables(spark, sf0001)
+    for t in (60, 63, 66, 69, 80, 101):
+        links = L.link(keys.src, keys.tgt, LinkSettings(threshold=t))
+        n = links.count()
+        fuzzy = links.where(F.col("match_score") < 100).count()
+        assert sweep[t] == (n, fuzzy)
+    counts = [sweep[t][0] for t in range(60, 102)]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_low_threshold_prefix_blocking_is_lossless(spark, sf0001):
+    """At threshold 60 the prefix-filtered pairs equal an all-pairs comparison."""
+    keys = linking.key_tables(spark, sf0001)
+    src = linking._fuzzy_sources(keys)
+    settings = LinkSettings(threshold=60)
+    assert any(p.method == "prefix" for p in plan_passes(settings))
+    blocked = L.similarity_join(src, keys.tgt, settings)
+    s = src.select(*[F.col(c).alias("s_" + c) for c in L.PAIR_COLUMNS])
+    t = keys.tgt.where(F.col("name_norm").isNotNull()).select(
+        *[F.col(c).alias("t_" + c) for c in L.PAIR_COLUMNS]
+    )
+    # Every pair is compared; an equi-join on a constant keeps the plan free of cross joins.
+    everything = s.withColumn("_one", F.lit(1)).join(t.withColumn("_one", F.lit(1)), "_one")
+    scored = L.score_pairs(everything, settings).where(F.col("points") >= 6000).select(
+        F.col("s_row_no").alias("src_row_no"), F.col("t_row_no").alias("tgt_row_no"), "points"
+    )
+    assert _pairs(blocked) == _pairs(scored)
