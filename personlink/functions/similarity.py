@@ -7,14 +7,15 @@ to even in double arithmetic, lengths in code points. Two kernels give ``m``:
 * ``indel``: the longest common subsequence. Symmetric. Computed with the
   bit-parallel recurrence of Hyyrö ("Bit-parallel LCS-length computation
   revisited", 2004), vectorised with NumPy over a whole Arrow batch: one 64-bit
-  word per pair holds the state, one loop step per character of the shorter
-  side. Strings over 64 code points fall back to Python integers as bit sets.
+  word per pair holds the state, one loop step per character of the longer
+  side. UTF-8 is decoded straight from the Arrow buffers, so no Python string
+  is built. Strings over 64 code points fall back to Python integers as bit sets.
 * ``gestalt``: the Ratcliff-Obershelp matched length (longest common substring,
   earliest in the first string on ties, then recursively left and right), which
   never exceeds the LCS and depends on argument order. No character is junk.
 
-Spark has no LCS built-in, so this is the one place where Python runs per pair;
-it receives whole Arrow batches, never single rows.
+Spark has no LCS built-in, so this is the one place where Python runs on
+pairs; the Arrow UDF receives whole batches, never single rows.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
 KERNELS = ("indel", "gestalt")
@@ -34,17 +36,53 @@ _PAD_A = np.uint32(0xFFFFFFFF)
 _PAD_B = np.uint32(0xFFFFFFFE)
 
 
-def _code_matrix(strings: list[str], lengths: np.ndarray, width: int, pad: np.uint32) -> np.ndarray:
-    """Rows of UTF-32 code points, padded to ``width`` with ``pad``."""
-    n = len(strings)
+def utf8_code_points(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of a string array without creating Python strings.
+
+    Returns (flat code points, start of each row in them, row lengths in code
+    points, null mask). UTF-8 is decoded with vectorised byte arithmetic.
+    """
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    if pa.types.is_large_string(arr.type):
+        offset_type = np.int64
+    else:
+        arr = arr.cast(pa.string()) if not pa.types.is_string(arr.type) else arr
+        offset_type = np.int32
+    n = len(arr)
+    nulls = np.asarray(arr.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    _, off_buf, data_buf = arr.buffers()
+    offsets = np.frombuffer(off_buf, dtype=offset_type)[arr.offset : arr.offset + n + 1].astype(np.int64)
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, np.uint8)
+    data = data[offsets[0] : offsets[-1]] if n else data[:0]
+    offsets = offsets - (offsets[0] if n else 0)
+    lead = (data & 0xC0) != 0x80
+    before = np.zeros(data.size + 1, dtype=np.int64)
+    np.cumsum(lead, out=before[1:])
+    starts = before[offsets[:-1]]
+    lengths = before[offsets[1:]] - starts
+    pos = np.nonzero(lead)[0]
+    b0 = data[pos].astype(np.uint32)
+    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32)
+    b1, b2, b3 = padded[pos + 1] & 0x3F, padded[pos + 2] & 0x3F, padded[pos + 3] & 0x3F
+    flat = np.where(
+        b0 < 0x80,
+        b0,
+        np.where(
+            b0 < 0xE0,
+            ((b0 & 0x1F) << 6) | b1,
+            np.where(b0 < 0xF0, ((b0 & 0x0F) << 12) | (b1 << 6) | b2, ((b0 & 0x07) << 18) | (b1 << 12) | (b2 << 6) | b3),
+        ),
+    ).astype(np.uint32)
+    return flat, starts, lengths, nulls
+
+
+def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, pad: np.uint32) -> np.ndarray:
+    """Rows of code points from ``flat``, padded to ``width`` with ``pad``."""
+    n = starts.size
     out = np.full((n, max(width, 1)), pad, dtype=np.uint32)
-    if n == 0 or width == 0:
+    if n == 0 or width == 0 or flat.size == 0:
         return out
-    flat = np.frombuffer("".join(strings).encode("utf-32-le"), dtype="<u4")
-    if flat.size == 0:
-        return out
-    starts = np.zeros(n, dtype=np.int64)
-    np.cumsum(lengths[:-1], out=starts[1:])
     cols = np.arange(width, dtype=np.int64)
     valid = cols[None, :] < lengths[:, None]
     idx = np.minimum(starts[:, None] + cols[None, :], flat.size - 1)
@@ -52,22 +90,24 @@ def _code_matrix(strings: list[str], lengths: np.ndarray, width: int, pad: np.ui
     return out
 
 
-def _lcs_bitparallel(a: list[str], b: list[str], la: np.ndarray, lb: np.ndarray) -> np.ndarray:
+def _lcs_bitparallel(flat, sa, la, sb, lb) -> np.ndarray:
     """LCS lengths for pairs whose first string has at most 64 code points."""
-    n = len(a)
+    n = sa.size
     if n == 0:
         return np.zeros(0, dtype=np.int64)
     wa = -(-int(la.max()) // 8) * 8
     wb = int(lb.max())
-    A = _code_matrix(a, la, wa, _PAD_A)
-    B = _code_matrix(b, lb, wb, _PAD_B)
+    A = _gather(flat, sa, la, wa, _PAD_A)
+    B = _gather(flat, sb, lb, wb, _PAD_B)
+    # Match masks of every position of B against all of A, in one comparison:
+    # bit i of masks[r, j] says whether A[r, i] equals B[r, j].
+    eq = A[:, None, :] == B[:, :, None]
+    packed = np.zeros((n, wb, 8), dtype=np.uint8)
+    packed[:, :, : wa // 8] = np.packbits(eq, axis=2, bitorder="little")
+    masks = packed.view("<u8")[:, :, 0]
     V = np.full(n, np.uint64(0xFFFFFFFFFFFFFFFF), dtype=np.uint64)
-    packed = np.zeros((n, 8), dtype=np.uint8)
-    words = packed.view("<u8").ravel()
     for j in range(wb):
-        eq = A == B[:, j][:, None]
-        packed[:, : wa // 8] = np.packbits(eq, axis=1, bitorder="little")
-        U = V & words
+        U = V & masks[:, j]
         nv = (V + U) | (V - U)
         V = np.where(j < lb, nv, V)
     low = np.where(
@@ -78,11 +118,11 @@ def _lcs_bitparallel(a: list[str], b: list[str], la: np.ndarray, lb: np.ndarray)
     return la - np.bitwise_count(V & low).astype(np.int64)
 
 
-def _lcs_python(a: str, b: str) -> int:
+def _lcs_python(a: list[int], b: list[int]) -> int:
     """Bit-parallel LCS with Python integers as bit sets, for long strings."""
     if len(a) < len(b):
         a, b = b, a
-    masks: dict[str, int] = {}
+    masks: dict[int, int] = {}
     for i, ch in enumerate(a):
         masks[ch] = masks.get(ch, 0) | (1 << i)
     full = (1 << len(a)) - 1
@@ -93,32 +133,40 @@ def _lcs_python(a: str, b: str) -> int:
     return len(a) - v.bit_count()
 
 
-def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
-    """Longest-common-subsequence length of each pair (a[i], b[i])."""
-    n = len(a)
-    la = np.fromiter(map(len, a), dtype=np.int64, count=n)
-    lb = np.fromiter(map(len, b), dtype=np.int64, count=n)
+def _lcs_flat(flat, sa, la, sb, lb) -> np.ndarray:
+    """LCS of each pair of code-point slices of ``flat``."""
+    n = sa.size
     out = np.zeros(n, dtype=np.int64)
     # LCS is symmetric: put the shorter string in the 64-bit word.
     swap = lb < la
-    flags = swap.tolist()
-    sa = [y if f else x for x, y, f in zip(a, b, flags)]
-    sb = [x if f else y for x, y, f in zip(a, b, flags)]
-    sla = np.where(swap, lb, la)
-    slb = np.where(swap, la, lb)
-    short = sla <= _WORD
+    xa, xla = np.where(swap, sb, sa), np.where(swap, lb, la)
+    xb, xlb = np.where(swap, sa, sb), np.where(swap, la, lb)
+    short = xla <= _WORD
     # Group by word length so one long name does not widen every row.
     for lo, hi in ((0, 8), (8, 16), (16, 32), (32, _WORD)):
-        sel = np.nonzero(short & (sla > lo) & (sla <= hi))[0]
+        sel = np.nonzero(short & (xla > lo) & (xla <= hi))[0]
         if sel.size:
-            out[sel] = _lcs_bitparallel(
-                [sa[i] for i in sel], [sb[i] for i in sel], sla[sel], slb[sel]
-            )
+            out[sel] = _lcs_bitparallel(flat, xa[sel], xla[sel], xb[sel], xlb[sel])
     for i in np.nonzero(~short)[0]:
-        out[i] = _lcs_python(sa[i], sb[i])
+        out[i] = _lcs_python(
+            flat[xa[i] : xa[i] + xla[i]].tolist(), flat[xb[i] : xb[i] + xlb[i]].tolist()
+        )
     return out
 
 
+def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """Longest-common-subsequence length of each pair (a[i], b[i])."""
+    flat, sa, la, sb, lb, _ = _pair_codes(pa.array(a, pa.string()), pa.array(b, pa.string()))
+    return _lcs_flat(flat, sa, la, sb, lb)
+
+
+def _pair_codes(a: pa.Array, b: pa.Array):
+    fa, sa, la, na = utf8_code_points(a)
+    fb, sb, lb, nb = utf8_code_points(b)
+    flat = np.concatenate([fa, fb])
+    return flat, sa, la, sb + fa.size, lb, na | nb
+
+
 def gestalt_lengths(a: list[str], b: list[str]) -> np.ndarray:
     """Ratcliff-Obershelp matched length of each pair, ``a`` taken as the first string."""
     out = np.zeros(len(a), dtype=np.int64)
@@ -131,36 +179,44 @@ def gestalt_lengths(a: list[str], b: list[str]) -> np.ndarray:
     return out
 
 
-def ratio_values(a: pd.Series, b: pd.Series, kernel: str = "indel") -> pd.Series:
-    """Vectorised ratio of two string Series; NULL when either side is NULL."""
-    if kernel not in KERNELS:
-        raise ValueError(f"unknown string kernel {kernel!r}; expected one of {KERNELS}")
-    nulls = (a.isna() | b.isna()).to_numpy()
-    xs = a.where(~nulls, "").astype(object).tolist()
-    ys = b.where(~nulls, "").astype(object).tolist()
-    n = len(xs)
-    la = np.fromiter(map(len, xs), dtype=np.int64, count=n)
-    lb = np.fromiter(map(len, ys), dtype=np.int64, count=n)
-    m = lcs_lengths(xs, ys) if kernel == "indel" else gestalt_lengths(xs, ys)
+def _finish(m: np.ndarray, la: np.ndarray, lb: np.ndarray) -> np.ndarray:
     total = la + lb
     with np.errstate(divide="ignore", invalid="ignore"):
         scaled = np.rint(100.0 * (2.0 * m / np.where(total == 0, 1, total)))
-    equal = np.fromiter((x == y for x, y in zip(xs, ys)), dtype=bool, count=n)
-    one_empty = (la == 0) | (lb == 0)
-    values = np.where(equal, 100, np.where(one_empty, 0, scaled)).astype(np.int32)
-    result = pd.array(values, dtype="Int32")
-    result[nulls] = pd.NA
-    return pd.Series(result, index=a.index)
+    one_empty = (la == 0) ^ (lb == 0)
+    # Equal strings (both empty included) score 100: their LCS is their length.
+    return np.where(total == 0, 100, np.where(one_empty, 0, scaled)).astype(np.int32)
+
+
+def ratio_arrow(a: pa.Array, b: pa.Array, kernel: str = "indel") -> pa.Array:
+    """Ratio of two Arrow string arrays; NULL where either side is NULL."""
+    if kernel not in KERNELS:
+        raise ValueError(f"unknown string kernel {kernel!r}; expected one of {KERNELS}")
+    flat, sa, la, sb, lb, nulls = _pair_codes(a, b)
+    if kernel == "indel":
+        m = _lcs_flat(flat, sa, la, sb, lb)
+    else:
+        xs = [x or "" for x in a.to_pylist()]
+        ys = [y or "" for y in b.to_pylist()]
+        m = gestalt_lengths(xs, ys)
+    values = _finish(m, la, lb)
+    return pa.array(values, type=pa.int32(), mask=nulls)
+
+
+def ratio_values(a: pd.Series, b: pd.Series, kernel: str = "indel") -> pd.Series:
+    """Vectorised ratio of two string Series; NULL when either side is NULL."""
+    out = ratio_arrow(pa.array(a, pa.string(), from_pandas=True), pa.array(b, pa.string(), from_pandas=True), kernel)
+    return pd.Series(out.to_pandas(types_mapper={pa.int32(): pd.Int32Dtype()}.get), index=a.index)
 
 
-@pandas_udf(IntegerType())
-def _indel_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    return ratio_values(a, b, "indel")
+@arrow_udf(IntegerType())
+def _indel_ratio(a: pa.Array, b: pa.Array) -> pa.Array:
+    return ratio_arrow(a, b, "indel")
 
 
-@pandas_udf(IntegerType())
-def _gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    return ratio_values(a, b, "gestalt")
+@arrow_udf(IntegerType())
+def _gestalt_ratio(a: pa.Array, b: pa.Array) -> pa.Array:
+    return ratio_arrow(a, b, "gestalt")
 
 
 def string_ratio(a: Column, b: Column, kernel: str = "indel") -> Column:

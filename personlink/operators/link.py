@@ -68,9 +68,9 @@ def exact_link(src: DataFrame, tgt: DataFrame, by: Sequence[str] = ()) -> DataFr
     )
     return (
         src.where(present)
-        .select(*keys, F.col("row_no").alias("src_row_no"))
+        .select(*keys, F.col("row_no").alias("src_row_no"), F.col("id_number").alias("record_id"))
         .join(targets, keys)
-        .select(*_by(by), "src_row_no", "tgt_row_no", "n_tied", "max_tgt_row_no")
+        .select(*_by(by), "src_row_no", "record_id", "tgt_row_no", "n_tied", "max_tgt_row_no")
     )
 
 
@@ -104,7 +104,9 @@ def candidate_pairs(
     """
     src = src.where(F.col("name_norm").isNotNull())
     tgt = tgt.where(F.col("name_norm").isNotNull())
-    out = [_pass_pairs(src, tgt, p, by, hot_rows) for p in plan_passes(settings)]
+    passes = plan_passes(settings)
+    total = src.count() + tgt.count() if passes else 0
+    out = [_pass_pairs(src, tgt, p, by, hot_rows, total) for p in passes]
     if not out:
         # Nothing can reach the threshold: an empty pair table of the same shape.
         s = src.select(*[F.col(c) for c in by], *[F.col(c).alias("s_" + c) for c in PAIR_COLUMNS])
@@ -113,7 +115,9 @@ def candidate_pairs(
     return reduce(DataFrame.unionByName, out)
 
 
-def _pass_pairs(src: DataFrame, tgt: DataFrame, p, by: Sequence[str], hot_rows: int) -> DataFrame:
+def _pass_pairs(
+    src: DataFrame, tgt: DataFrame, p, by: Sequence[str], hot_rows: int, total_rows: int
+) -> DataFrame:
     """The pairs of one blocking pass (see :mod:`.blocking`)."""
     keys: list[tuple[str, Column]] = []
     if p.date_equal:
@@ -153,7 +157,8 @@ def _pass_pairs(src: DataFrame, tgt: DataFrame, p, by: Sequence[str], hot_rows:
         return projected
 
     pairs = salted_join(
-        side(src, "s_"), side(tgt, "t_"), _by(by) + key_names, "s_row_no", "t_row_no", hot_rows=hot_rows
+        side(src, "s_"), side(tgt, "t_"), _by(by) + key_names, "s_row_no", "t_row_no",
+        hot_rows=hot_rows, total_rows=total_rows,
     )
     if prefix:
         first = F.concat(
@@ -295,13 +300,9 @@ def link(
     match_score and is_exact. Exact links score 100; other source rows take
     their best target scoring at least the threshold, or stay unlinked.
     """
-    exact = exact_link(src, tgt, by)
+    exact = materialize(exact_link(src, tgt, by))
     exact_rows = (
         exact.join(
-            src.select(*_by(by), F.col("row_no").alias("src_row_no"), F.col("id_number").alias("record_id")),
-            _by(by) + ["src_row_no"],
-        )
-        .join(
             tgt.select(*_by(by), F.col("row_no").alias("tgt_row_no"), F.col("id_number").alias("license_id")),
             _by(by) + ["tgt_row_no"],
         )

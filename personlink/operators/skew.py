@@ -40,15 +40,17 @@ def salted_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     max_splits: int = DEFAULT_MAX_SPLITS,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on equal ``keys`` with hot keys split.
 
     ``left_id`` and ``right_id`` are unique row identifiers used to spread a hot
-    key's rows over buckets. The result holds every column of both inputs once
+    key's rows over buckets; ``total_rows`` (rows of both inputs) may be given
+    when already known. The result holds every column of both inputs once
     (keys once) and exactly the rows of the plain inner join.
     """
     keys = list(keys)
-    total = left.count() + right.count()
+    total = total_rows if total_rows is not None else left.count() + right.count()
     hot_rows = max(hot_rows, math.ceil(total / max_hot_keys))
 
     left_counts = left.groupBy(keys).agg(F.count(F.lit(1)).alias("_n_left"))
