@@ -219,10 +219,16 @@ def _gestalt_ratio(a: pa.Array, b: pa.Array) -> pa.Array:
     return ratio_arrow(a, b, "gestalt")
 
 
+# Marked non-deterministic only so that Catalyst never copies the call into a
+# pushed-down filter: each pair then crosses into Python exactly once.
+_INDEL = _indel_ratio.asNondeterministic()
+_GESTALT = _gestalt_ratio.asNondeterministic()
+
+
 def string_ratio(a: Column, b: Column, kernel: str = "indel") -> Column:
     """Column of ``ratio(a, b)`` with the chosen kernel (NULL if either is NULL)."""
     if kernel == "indel":
-        return _indel_ratio(a, b)
+        return _INDEL(a, b)
     if kernel == "gestalt":
-        return _gestalt_ratio(a, b)
+        return _GESTALT(a, b)
     raise ValueError(f"unknown string kernel {kernel!r}; expected one of {KERNELS}")
