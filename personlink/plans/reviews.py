@@ -278,3 +278,35 @@ def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature string, coefficient double, weight double, intercept double, "
         "held_out_accuracy double, held_out_auc double",
     )
+
+
+def review_disagreements(links: DataFrame, latest: DataFrame, sources: DataFrame) -> DataFrame:
+    """Firm verdicts the machine links contradict, one row per source row and reviewed pair.
+
+    A 'non-match' pair disagrees when the source row is linked to a licence
+    row with that licence ID; a 'match' pair disagrees when it is not (the
+    row is linked elsewhere or not at all). ``sources`` has row_no and
+    record_id; ``links`` is the link table.
+    """
+    firm = latest.where(F.col("decision").isin(*FIRM)).select("record_id", "license_id", "decision")
+    rows = sources.where(F.col("record_id").isNotNull()).select(F.col("row_no").alias("src_row_no"), "record_id")
+    judged = firm.join(rows, "record_id")
+    linked = links.select(
+        "src_row_no",
+        F.col("license_id").alias("linked_license_id"),
+        F.col("tgt_row_no").alias("linked_tgt_row_no"),
+        "match_score",
+    )
+    both = judged.join(linked, "src_row_no", "left")
+    on_pair = F.coalesce(F.col("linked_license_id") == F.col("license_id"), F.lit(False))
+    disagree = ((F.col("decision") == "match") & ~on_pair) | ((F.col("decision") == "non-match") & on_pair)
+    return both.where(disagree).select(
+        "src_row_no", "record_id", "license_id", "decision", "linked_tgt_row_no", "linked_license_id", "match_score"
+    )
+
+
+def link_review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the linker against firm reviewer verdicts: rejected links kept, confirmed pairs missed."""
+    links = link_run(spark, data_dir).links
+    latest = latest_decisions(tables.review_decisions(spark, data_dir))
+    return review_disagreements(links, latest, tables.program_records(spark, data_dir))

@@ -155,3 +155,25 @@ def test_clusters_match_exhaustive_model(spark, sf0001):
     keys = standardize_sources(tables.program_records(spark, sf0001))
     got = {r["row_no"]: r["cluster_id"] for r in cluster_rows(keys).collect()}
     assert got == expected
+
+
+def test_review_disagreements_against_plain_python(spark, sf0001):
+    links = {r["src_row_no"]: r for r in linking.link_records(spark, sf0001).collect()}
+    latest = {
+        (r["record_id"], r["license_id"]): r["decision"]
+        for r in reviews.latest_review_decisions(spark, sf0001).collect()
+    }
+    expected = set()
+    for row in tables.program_records(spark, sf0001).select("row_no", "record_id").collect():
+        for (rid, lid), decision in latest.items():
+            if rid != row["record_id"] or decision not in ("match", "non-match"):
+                continue
+            link = links.get(row["row_no"])
+            on_pair = link is not None and link["license_id"] == lid
+            if (decision == "match") != on_pair:
+                expected.add((row["row_no"], rid, lid, decision))
+    got = {
+        (r["src_row_no"], r["record_id"], r["license_id"], r["decision"])
+        for r in reviews.link_review_disagreements(spark, sf0001).collect()
+    }
+    assert got == expected and got
