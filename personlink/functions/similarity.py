@@ -90,6 +90,10 @@ def _gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: in
     return out
 
 
+# Upper bound on the booleans compared at once (rows x longer length x word).
+_CHUNK_CELLS = 8_000_000
+
+
 def _lcs_bitparallel(flat, sa, la, sb, lb) -> np.ndarray:
     """LCS lengths for pairs whose first string has at most 64 code points."""
     n = sa.size
@@ -97,6 +101,12 @@ def _lcs_bitparallel(flat, sa, la, sb, lb) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     wa = -(-int(la.max()) // 8) * 8
     wb = int(lb.max())
+    step = max(1, _CHUNK_CELLS // max(wa * max(wb, 1), 1))
+    if n > step:
+        return np.concatenate(
+            [_lcs_bitparallel(flat, sa[i : i + step], la[i : i + step], sb[i : i + step], lb[i : i + step])
+             for i in range(0, n, step)]
+        )
     A = _gather(flat, sa, la, wa, _PAD_A)
     B = _gather(flat, sb, lb, wb, _PAD_B)
     # Match masks of every position of B against all of A, in one comparison:
