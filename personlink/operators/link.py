@@ -47,8 +47,9 @@ def _by(by: Sequence[str]) -> list[str]:
 def exact_link(src: DataFrame, tgt: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Source rows whose three keys all equal some target row's.
 
-    Returns ``by``, src_row_no, tgt_row_no (the lowest such target row),
-    n_tied (how many target rows agree) and max_tgt_row_no. NULL keys never
+    Returns ``by``, src_row_no, record_id, tgt_row_no (the lowest such target
+    row), license_id (its ID), n_tied (how many target rows agree) and
+    max_tgt_row_no. NULL keys never
     match; an empty gender matches an empty gender.
     """
     keys = _by(by) + ["name_norm", "birth_date", "gender_norm"]
@@ -61,16 +62,25 @@ def exact_link(src: DataFrame, tgt: DataFrame, by: Sequence[str] = ()) -> DataFr
         tgt.where(present)
         .groupBy(keys)
         .agg(
-            F.min("row_no").alias("tgt_row_no"),
+            # The lowest row and its ID travel together, so the ID needs no
+            # second pass over the target table.
+            F.min(F.struct("row_no", "id_number")).alias("_first"),
             F.max("row_no").alias("max_tgt_row_no"),
             F.count(F.lit(1)).alias("n_tied"),
         )
+        .select(
+            *keys,
+            F.col("_first.row_no").alias("tgt_row_no"),
+            F.col("_first.id_number").alias("license_id"),
+            "max_tgt_row_no",
+            "n_tied",
+        )
     )
     return (
         src.where(present)
         .select(*keys, F.col("row_no").alias("src_row_no"), F.col("id_number").alias("record_id"))
         .join(targets, keys)
-        .select(*_by(by), "src_row_no", "record_id", "tgt_row_no", "n_tied", "max_tgt_row_no")
+        .select(*_by(by), "src_row_no", "record_id", "tgt_row_no", "license_id", "n_tied", "max_tgt_row_no")
     )
 
 
@@ -301,17 +311,11 @@ def link(
     their best target scoring at least the threshold, or stay unlinked.
     """
     exact = materialize(exact_link(src, tgt, by))
-    exact_rows = (
-        exact.join(
-            tgt.select(*_by(by), F.col("row_no").alias("tgt_row_no"), F.col("id_number").alias("license_id")),
-            _by(by) + ["tgt_row_no"],
-        )
-        .select(
-            *_by(by), "src_row_no", "record_id", "tgt_row_no", "license_id",
-            F.lit(100 * settings.scale).cast("long").alias("points"),
-            F.lit(100.0).alias("match_score"),
-            F.lit(True).alias("is_exact"),
-        )
+    exact_rows = exact.select(
+        *_by(by), "src_row_no", "record_id", "tgt_row_no", "license_id",
+        F.lit(100 * settings.scale).cast("long").alias("points"),
+        F.lit(100.0).alias("match_score"),
+        F.lit(True).alias("is_exact"),
     )
     rest = materialize(unlinked(src, exact, by).where(F.col("name_norm").isNotNull()))
     fuzzy = best_match(similarity_join(rest, tgt, settings, by, hot_rows=hot_rows), by).withColumn(
