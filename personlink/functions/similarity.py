@@ -20,15 +20,21 @@ pairs; the Arrow UDF receives whole batches, never single rows.
 
 from __future__ import annotations
 
+import sys
 from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
+# Functions of this module run in Python workers. Shipping them by value means
+# the workers need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KERNELS = ("indel", "gestalt")
 
 _WORD = 64

@@ -15,12 +15,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from personlink.session import materialize
+
+# Functions of this module run in Python workers. Shipping them by value means
+# the workers need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MATCH_COLUMNS = ("Individual Name", "Individual Birthdate", "Individual Gender")
 SOURCE_ID_COLUMN = "Individual Name: ID Number"
 TARGET_ID_COLUMN = "License ID Number"
@@ -152,8 +160,6 @@ def ingest(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:
     ``root/quarantine`` with their missing columns. Uploads already recorded in
     ``root/upload_log`` are skipped, so a rerun loads no upload twice.
     """
-    from personlink.session import materialize
-
     log_path = f"{root}/upload_log"
     done = _existing_ids(spark, log_path)
     pending = uploads if done is None else uploads.join(done, "upload_id", "left_anti")
