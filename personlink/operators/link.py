@@ -318,7 +318,44 @@ def link(
         F.lit(True).alias("is_exact"),
     )
     rest = materialize(unlinked(src, exact, by).where(F.col("name_norm").isNotNull()))
-    fuzzy = best_match(similarity_join(rest, tgt, settings, by, hot_rows=hot_rows), by).withColumn(
-        "is_exact", F.lit(False)
+    # Rows with the same name, birthdate and gender score identically against
+    # every counterpart: only the lowest target row of such a group can win,
+    # and equal source rows get the same answer. Scoring one representative
+    # per group keeps namesake-heavy blocks (one name on many rows) from
+    # multiplying into pairs; the answer is then fanned out to every row.
+    src_reps = materialize(representatives(rest, by))
+    tgt_reps = materialize(representatives(tgt.where(F.col("name_norm").isNotNull()), by))
+    best = best_match(similarity_join(src_reps, tgt_reps, settings, by, hot_rows=hot_rows), by)
+    keyed = best.join(
+        src_reps.select(*_by(by), F.col("row_no").alias("src_row_no"), *GROUP_KEYS), _by(by) + ["src_row_no"]
+    ).select(*_by(by), *GROUP_KEYS, "tgt_row_no", "license_id", "points", "match_score")
+    r = rest.alias("r")
+    k = keyed.alias("k")
+    condition = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in _by(by) + list(GROUP_KEYS)]
+    fuzzy = r.join(k, condition).select(
+        *[F.col(f"r.{c}") for c in by],
+        F.col("r.row_no").alias("src_row_no"),
+        F.col("r.id_number").alias("record_id"),
+        "k.tgt_row_no",
+        "k.license_id",
+        "k.points",
+        "k.match_score",
+        F.lit(False).alias("is_exact"),
     )
     return exact_rows.unionByName(fuzzy)
+
+
+GROUP_KEYS = ("name_norm", "birth_date", "gender_norm")
+_NAME_PARTS = ("given_name", "middle_name", "surname", "n_tokens", "sorted_key")
+
+
+def representatives(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One key row per (name, birthdate, gender): the lowest row and its ID.
+
+    The name parts are functions of the normalised name, so they ride along
+    as grouping columns. NULL birthdates or genders form groups of their own.
+    """
+    group = _by(by) + list(GROUP_KEYS) + list(_NAME_PARTS)
+    return keys.groupBy(*group).agg(F.min(F.struct("row_no", "id_number")).alias("_rep")).select(
+        *group, F.col("_rep.row_no").alias("row_no"), F.col("_rep.id_number").alias("id_number")
+    )
