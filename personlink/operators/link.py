@@ -106,15 +106,17 @@ def candidate_pairs(
     by: Sequence[str] = (),
     *,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    date_passes: bool | None = None,
 ) -> DataFrame:
     """Every (source, target) pair that can reach the threshold, each once.
 
     Columns: ``by``, then ``s_``/``t_`` prefixed pair columns. Rows with a NULL
-    normalised name take no part: they can never link.
+    normalised name take no part: they can never link. ``date_passes`` keeps
+    only the passes on equal birthdates (True) or only the others (False).
     """
     src = src.where(F.col("name_norm").isNotNull())
     tgt = tgt.where(F.col("name_norm").isNotNull())
-    passes = plan_passes(settings)
+    passes = [p for p in plan_passes(settings) if date_passes is None or p.date_equal == date_passes]
     total = src.count() + tgt.count() if passes else 0
     out = [_pass_pairs(src, tgt, p, by, hot_rows, total) for p in passes]
     if not out:

@@ -177,3 +177,26 @@ def test_review_disagreements_against_plain_python(spark, sf0001):
         for r in reviews.link_review_disagreements(spark, sf0001).collect()
     }
     assert got == expected and got
+
+
+def test_clusters_keep_rows_that_cannot_be_collapsed(spark):
+    # Made-up rows. Rows 1 and 2 repeat a name with neither birthdate nor
+    # gender: they score 60 with each other and with rows 3 and 4, so they stay
+    # alone. Rows 3 and 4 share name and gender (70). Rows 5 and 6 share name
+    # and birthdate but no gender (90).
+    from personlink.operators.standardize import standardize
+
+    df = spark.createDataFrame(
+        [
+            (1, "a", "Ada Stone", None, None),
+            (2, "b", "Ada Stone", None, None),
+            (3, "c", "Ada Stone", "1990-01-01", "F"),
+            (4, "d", "Ada Stone", "1991-01-01", "f"),
+            (5, "e", "Bo Lund", "1990-01-01", None),
+            (6, "f", "Bo Lund", "1990-01-01", None),
+        ],
+        "row_no long, pid string, individual_name string, individual_birthdate string, individual_gender string",
+    )
+    keys = standardize(df, "pid", profession_col=None)
+    got = {r["row_no"]: r["cluster_id"] for r in cluster_rows(keys).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 5}
