@@ -325,7 +325,7 @@ def link(
     # and equal source rows get the same answer. Scoring one representative
     # per group keeps namesake-heavy blocks (one name on many rows) from
     # multiplying into pairs; the answer is then fanned out to every row.
-    src_reps = materialize(representatives(rest, by))
+    src_reps = materialize(representatives(rest, by, with_id=False))
     tgt_reps = materialize(representatives(tgt.where(F.col("name_norm").isNotNull()), by))
     best = best_match(similarity_join(src_reps, tgt_reps, settings, by, hot_rows=hot_rows), by)
     keyed = best.join(
@@ -351,13 +351,18 @@ GROUP_KEYS = ("name_norm", "birth_date", "gender_norm")
 _NAME_PARTS = ("given_name", "middle_name", "surname", "n_tokens", "sorted_key")
 
 
-def representatives(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def representatives(keys: DataFrame, by: Sequence[str] = (), with_id: bool = True) -> DataFrame:
     """One key row per (name, birthdate, gender): the lowest row and its ID.
 
     The name parts are functions of the normalised name, so they ride along
     as grouping columns. NULL birthdates or genders form groups of their own.
+    Without ``with_id`` the ID is left NULL and a plain hash aggregate suffices.
     """
     group = _by(by) + list(GROUP_KEYS) + list(_NAME_PARTS)
+    if not with_id:
+        return keys.groupBy(*group).agg(F.min("row_no").alias("row_no")).withColumn(
+            "id_number", F.lit(None).cast("string")
+        )
     return keys.groupBy(*group).agg(F.min(F.struct("row_no", "id_number")).alias("_rep")).select(
         *group, F.col("_rep.row_no").alias("row_no"), F.col("_rep.id_number").alias("id_number")
     )
