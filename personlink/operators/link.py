@@ -37,7 +37,6 @@ PAIR_COLUMNS = (
     "row_no", "id_number", "name_norm", "birth_date", "gender_norm",
     "given_name", "middle_name", "surname", "sorted_key",
 )
-LINK_COLUMNS = ("src_row_no", "record_id", "tgt_row_no", "license_id", "points", "match_score")
 
 
 def _by(by: Sequence[str]) -> list[str]:
