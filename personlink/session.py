@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session.
 
     ``spark.checkpoint.dir`` is read from the session; a directory already set
-    on the SparkContext is used as it is.
+    on the SparkContext is used as it is. Where none is named, a new one is made.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -18,10 +20,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage of a table that several later joins reuse, so a lost
     executor costs a re-read rather than a recomputation from the raw exports.
-    Without a checkpoint folder the frame is returned unchanged.
+    A session without a checkpoint folder gets a new local one, which suits a
+    single machine only; a cluster has to name a shared folder.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
