@@ -240,6 +240,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return docs.select("doc_id").join(result, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with the smallest ``doc_id`` of every class, in one row; rows without ``doc_id`` stay."""
+    classes = near_duplicates(docs, threshold)
+    first = classes.filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_copy", copy).filter(F.col("_copy") == 1)
+    return kept.select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class and the number of links of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
