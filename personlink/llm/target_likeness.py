@@ -19,6 +19,8 @@ SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 16
 #: More elements than any array has.
 ALL = 1 << 30
+#: Occurrences by which the trusted counts are drawn towards the corpus.
+PRIOR = 10
 MAX_TRUSTED = 20_000
 #: Mean log ratio below which a document is unlike the trusted text. Clean prose lies
 #: around 0, whatever share of the corpus is junk.
@@ -73,10 +75,10 @@ def bucket(gram_hash: Column, buckets: int) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """One row: ``ratios``, the log probability ratio of every bucket, in bucket order.
+    """``bucket, ratio``: the log probability ratio of every bucket in use.
 
-    Both multinomials are counted in one pass over all documents and start from
-    one count per bucket. Its size is fixed by ``buckets``, not by the corpus.
+    Both multinomials are counted in one pass over all documents. The trusted one
+    has the corpus as its prior, so a bucket seen too rarely to tell has a ratio near 0.
     """
     flagged = docs.join(F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
     tokens = flagged.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), words(F.col("text")).alias("word"))
@@ -85,16 +87,10 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
         "trusted", bucket(F.col("gram"), buckets).alias("bucket")
     )
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target"))
-    dense = (
-        docs.sparkSession.range(buckets)
-        .select(F.col("id").alias("bucket"), F.lit(1).cast("long").alias("raw"), F.lit(1).cast("long").alias("target"))
-        .unionByName(counts)
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    )
-    table = dense.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"), F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    shift = F.log(F.col("raw") / F.col("target"))
-    return table.select(F.col("b"), shift.alias("shift")).select(F.transform("b", lambda x: F.log(x["target"] / x["raw"]) + F.col("shift")).alias("ratios"))
+    table = counts.agg(F.collect_list(F.struct("bucket", "raw", "target")).alias("b"), F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    expected = lambda x: x["raw"] * F.col("share")
+    ratio = F.transform("b", lambda x: F.struct(x["bucket"].alias("bucket"), F.log((x["target"] + PRIOR) / (expected(x) + PRIOR)).alias("ratio")))
+    return table.withColumn("share", F.coalesce(F.try_divide("target", "raw"), F.lit(0.0))).select(F.inline(ratio))
 
 
 def constant(values: list[float]) -> Column:
@@ -118,7 +114,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, min_score: float = MI
     near it and only the plain rules decide. Columns of ``docs`` that clash with
     a result column are replaced.
     """
-    ratios = constant(log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets).first()["ratios"])
+    found = dict(log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets).collect())  # at most one row per bucket
+    ratios = constant([found.get(b, 0.0) for b in range(buckets)])
     tokens, pairs = "_tokens_of_text", "_pairs_of_text"
     split = docs.withColumn(tokens, words(F.col("text"))).withColumn(pairs, pair_hashes(F.col(tokens)))
 
