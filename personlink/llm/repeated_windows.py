@@ -89,8 +89,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeats of each other. Existing columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    keyed = docs.drop("kept", "n_words", "n_removed").withColumn("key", F.xxhash64("doc_id", "text"))
-    marked = keyed.join(repeated_starts(keyed.select("key", "text"), window), "key", "left")
+    keyed = docs.drop("kept", "n_words", "n_removed").withColumn("_key", F.xxhash64("doc_id", "text"))
+    marked = keyed.join(repeated_starts(keyed.select(F.col("_key").alias("key"), "text"), window).toDF("_key", "_starts"), "_key", "left")
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -107,7 +107,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 rows.append((b" ".join(said).decode(), n_words, n_words - len(said)))
             yield pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
-    return marked.withColumn("cut", cut(F.coalesce("text", F.lit("")), "starts")).select(*[c for c in keyed.columns if c != "key"], "cut.*")
+    return marked.withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_starts")).select(*[c for c in keyed.columns if c != "_key"], "_cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

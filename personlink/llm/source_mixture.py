@@ -113,6 +113,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_by_mix(docs: DataFrame) -> DataFrame:
     """``docs`` as mixed: every row as often as the mix takes it."""
-    taken = mix(docs).filter(F.col("n_copies") > 0).select(F.col("key").alias("_key"), "n_copies").distinct()
+    taken = mix(docs).filter(F.col("n_copies") > 0).select(F.col("key").alias("_key"), F.col("n_copies").alias("_copies")).distinct()
     repeated = docs.withColumn("_key", F.xxhash64("doc_id", "text", "source")).join(taken, "_key")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_copies")))).select(*docs.columns)
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
