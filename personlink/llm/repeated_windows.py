@@ -48,7 +48,10 @@ def levels(hashed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
-    """``key, starts``: word positions at which a window begins that also begins elsewhere."""
+    """``key, starts``: word positions at which a window begins that also begins elsewhere.
+
+    Texts with the same ``key`` are copies: one of them is extended, with their number as its weight.
+    """
     hashed = docs.select("key", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashed"))
 
     def halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,7 +67,9 @@ def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
     long_enough = hashed.filter(F.size("hashed") >= window)
     half = long_enough.mapInPandas(halves, "key long, halves array<long>").select("key", F.explode("halves").alias("half"))
     again = half.withColumn("n", F.count("*").over(Window.partitionBy("half"))).filter(F.col("n") > 1)
-    candidates = docs.join(again.groupBy("key").agg(F.collect_set("half").alias("halves")), "key")
+    copies = docs.groupBy("key").agg(F.count("*").cast("int").alias("copies"))
+    one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    candidates = docs.join(again.groupBy("key").agg(F.collect_set("half").alias("halves")).join(copies, "key"), "key").withColumn("copy", one).filter(F.col("copy") == 1)
 
     def fulls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,11 +78,11 @@ def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
                 _, chosen, full = levels(np.asarray(own, "int64"), window)
                 start = np.flatnonzero(np.isin(chosen, np.asarray(repeated, "int64").view("uint64")))
                 rows.append((start.astype("int32"), full[start].view("int64")))
-            yield pd.DataFrame({"key": batch["key"], "start": [r[0] for r in rows], "full": [r[1] for r in rows]})
+            yield pd.DataFrame({"key": batch["key"], "copies": batch["copies"], "start": [r[0] for r in rows], "full": [r[1] for r in rows]})
 
-    extend = candidates.select("key", "halves", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashed"))
-    full = extend.mapInPandas(fulls, "key long, start array<int>, full array<long>").select("key", F.inline(F.arrays_zip("start", "full")))
-    survivors = full.withColumn("n", F.count("*").over(Window.partitionBy("full"))).filter(F.col("n") > 1)
+    extend = candidates.select("key", "copies", "halves", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashed"))
+    full = extend.mapInPandas(fulls, "key long, copies int, start array<int>, full array<long>").select("key", "copies", F.inline(F.arrays_zip("start", "full")))
+    survivors = full.withColumn("n", F.sum("copies").over(Window.partitionBy("full"))).filter(F.col("n") > 1)
     return survivors.groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 
@@ -89,7 +94,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeats of each other. Existing columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    keyed = docs.drop("kept", "n_words", "n_removed").withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.drop("kept", "n_words", "n_removed").withColumn("_key", F.xxhash64("text"))
     marked = keyed.join(repeated_starts(keyed.select(F.col("_key").alias("key"), "text"), window).toDF("_key", "_starts"), "_key", "left")
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
