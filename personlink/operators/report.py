@@ -169,7 +169,7 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> bool:
 
     Rows are written sorted by ``review_rank``. Returns whether a report was
     written. CSV output keeps a header and quotes text so IDs keep their
-    leading zeros.
+    leading zeros; a null is written as ``\\N``, unlike an empty text.
     """
     if report.isEmpty():
         return False
@@ -178,7 +178,7 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> bool:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+        writer.option("header", True).option("quoteAll", True).option("nullValue", "\\N").option("escape", '"').csv(path)
     else:
         raise ValueError(f"unsupported report format {fmt!r}")
     return True

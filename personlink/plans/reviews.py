@@ -192,13 +192,10 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firmly judged pairs with their best score over the pair's rows."""
     latest = latest_decisions(tables.review_decisions(spark, data_dir)).where(F.col("decision").isin(*FIRM))
     scored = _scored_pairs(spark, data_dir).where(F.col("points").isNotNull())
-    best = scored.groupBy("record_id", "license_id").agg(
-        F.max("points").alias("points"),
-        F.max("match_score").alias("score"),
-        F.max(F.col("name10") / 10.0).alias("name_score"),
-        F.max("date_score").alias("date_score"),
-        F.max("gender_score").alias("gender_score"),
+    row = F.struct(
+        "points", F.col("match_score").alias("score"), (F.col("name10") / 10.0).alias("name_score"), "date_score", "gender_score"
     )
+    best = scored.groupBy("record_id", "license_id").agg(F.max(row).alias("best")).select("record_id", "license_id", "best.*")
     return latest.join(best, ["record_id", "license_id"]).withColumn(
         "label", (F.col("decision") == "match").cast("int")
     )

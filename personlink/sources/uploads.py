@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -41,6 +42,10 @@ MISSING_TOKENS = frozenset(
     ]
 )
 
+#: Stands for a carriage return without a line feed, which ends no record; not a Latin-1 character.
+LONE_CR = "\ue000"
+LONGEST_FIELD = (1 << 31) - 1
+
 PARSED_SCHEMA = (
     "kind string, upload_id bigint, side string, record_no int, id_number string, "
     "individual_name string, individual_birthdate string, individual_gender string, "
@@ -62,13 +67,15 @@ def required_columns(side: str) -> list[str]:
 def _value(fields: list[str], index: int | None) -> str | None:
     if index is None or index >= len(fields):
         return None
-    text = fields[index]
+    text = fields[index].replace(LONE_CR, "\r")
     return None if text in MISSING_TOKENS else text
 
 
 def parse_file(upload_id: int, side: str, file_name: str, content: bytes) -> list[dict]:
     """Rows of one uploaded file: its records (when valid) and one status row."""
-    reader = csv.reader(io.StringIO(bytes(content).decode("latin-1"), newline=""))
+    csv.field_size_limit(LONGEST_FIELD)
+    text = re.sub("\r(?!\n)", LONE_CR, bytes(content).decode("latin-1"))
+    reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, [])
     missing = [c for c in required_columns(side) if c not in header]
     rows: list[dict] = []

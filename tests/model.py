@@ -1,35 +1,44 @@
 """A slow, independent model of the linking rules, used as a test oracle.
 
-Written with plain Python (``re``, ``datetime.strptime``, a textbook LCS table)
+Written with plain Python (word runs, date layouts, a textbook LCS table)
 and an exhaustive pass over all pairs; it shares no code with the library.
 Only exact score bounds are used to skip pairs that cannot reach the threshold.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from datetime import datetime
 from functools import lru_cache
 
-TITLES = re.compile(r"\b(Mr|Mrs|Ms|Dr|Jr|Sr|I{1,3})\b\.?\s*")
+TITLES = {"Mr", "Mrs", "Ms", "Dr", "Jr", "Sr", "I", "II", "III"}
+DAY = re.compile(r"(?P<y>\d{4})-(?P<m>\d\d?)-(?P<d> [1-9]|\d\d?)(?:\s+(?P<hour>\d\d?):(?P<minute>\d\d?):(?P<second>\d\d?))?")
+US_DAY = re.compile(r"(?P<m>\d\d?)/(?P<d> [1-9]|\d\d?)/(?P<y>\d{4})")
 
 
 def norm_name(name):
-    if name is None:
-        return None
-    out = " ".join(TITLES.sub("", name).lower().split())
-    return out or None
+    """Whole words that are titles go, each with a full stop and white space behind it."""
+    kept, after_title = [], False
+    for is_word, piece in zip(itertools.cycle([False, True]), re.split(r"(\w+)", name or "")):
+        if is_word:
+            after_title = piece in TITLES
+            kept.append("" if after_title else piece)
+        else:
+            kept.append(piece.removeprefix(".").lstrip() if after_title else piece)
+    return " ".join("".join(kept).lower().split()) or None
 
 
 def norm_date(text):
-    if text is None:
+    """A full match of one of the layouts that names a real day and time."""
+    found = DAY.fullmatch(text or "") or US_DAY.fullmatch(text or "")
+    if not found:
+        return None
+    part = {name: int(value) for name, value in found.groupdict().items() if value}
+    try:
+        return datetime(part.pop("y"), part.pop("m"), part.pop("d"), **part).date()
+    except ValueError:
         return None
-    for fmt in ("%Y-%m-%d %H:%M:%S", "%m/%d/%Y", "%Y-%m-%d"):
-        try:
-            return datetime.strptime(text, fmt).date()
-        except ValueError:
-            continue
-    return None
 
 
 def norm_gender(text):
@@ -61,21 +70,22 @@ def sort_key(name: str) -> str:
     return " ".join(sorted(s.split()))
 
 
+def middle(a: list[str], b: list[str]) -> int:
+    """Middle parts if both names have one; else the initial of the only one against the other given name."""
+    have = [name for name in (a, b) if name[1:-1]]
+    if len(have) == 2:
+        return ratio(*(" ".join(name[1:-1]) for name in have))
+    if not have:
+        return 0
+    other = b if have[0] is a else a
+    return 100 * have[0][1].startswith(other[0][0])
+
+
 def name10(n1: str, n2: str) -> int:
     if n1 == n2:
         return 1000
-    t1, t2 = n1.split(), n2.split()
-    last = ratio(t1[-1], t2[-1])
-    first = ratio(t1[0], t2[0])
-    if len(t1) > 2 and len(t2) > 2:
-        mid = ratio(" ".join(t1[1:-1]), " ".join(t2[1:-1]))
-    elif len(t1) > 2:
-        mid = 100 if t1[1][0] == t2[0][0] else 0
-    elif len(t2) > 2:
-        mid = 100 if t1[0][0] == t2[1][0] else 0
-    else:
-        mid = 0
-    return 4 * last + 3 * first + mid + 2 * ratio(sort_key(n1), sort_key(n2))
+    a, b = n1.split(), n2.split()
+    return 4 * ratio(a[-1], b[-1]) + 3 * ratio(a[0], b[0]) + middle(a, b) + 2 * ratio(sort_key(n1), sort_key(n2))
 
 
 def keys(rows):
