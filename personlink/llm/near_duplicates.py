@@ -149,7 +149,7 @@ def hashed_words(docs: DataFrame) -> DataFrame:
 
 def candidates(members: DataFrame, threshold: float) -> DataFrame:
     """``node, root, partners``: what each document may be linked to, and a smaller one that leads to its group."""
-    band_bytes = lambda b: F.conv(F.hex(F.substring("signature", b * ROWS + 1, ROWS)), 16, 10).cast("long")
+    band_bytes = lambda b: F.conv(F.hex(F.substring("signature", b * ROWS + 1, ROWS)), 16, 10).cast("long")
     keyed = members.select("node", F.posexplode(F.array(*[band_bytes(b) for b in range(BANDS)])).alias("band", "bucket"))
     shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("band", "bucket"))).filter(F.col("n") > 1).drop("n")
     met = shared.join(members.select("node", "signature"), "node").repartition("band", "bucket").sortWithinPartitions("band", "bucket", "node")

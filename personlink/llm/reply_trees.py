@@ -106,7 +106,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """What the formatted conversations say, with digests of all turns and of the text under the loss."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             rows = []
             for tree_id, text, spans in zip(batch["tree_id"], batch["formatted"], batch["loss_spans"], strict=True):

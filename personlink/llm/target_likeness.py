@@ -88,7 +88,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
     )
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target"))
     table = counts.agg(F.collect_list(F.struct("bucket", "raw", "target")).alias("b"), F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    expected = lambda x: x["raw"] * F.col("share")
+    expected = lambda x: x["raw"] * F.col("share")
     ratio = F.transform("b", lambda x: F.struct(x["bucket"].alias("bucket"), F.log((x["target"] + PRIOR) / (expected(x) + PRIOR)).alias("ratio")))
     return table.withColumn("share", F.coalesce(F.try_divide("target", "raw"), F.lit(0.0))).select(F.inline(ratio))
 

@@ -13,7 +13,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def passages(seed, n):
     draw = random.Random(seed)
-    fresh = lambda k: [f"t{draw.randrange(10**6)}" for _ in range(k)]
+    fresh = lambda k: [f"t{draw.randrange(10**6)}" for _ in range(k)]
     shared = [fresh(80) for _ in range(4)]
     texts = []
     for _ in range(n):
