@@ -10,7 +10,9 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from personlink.llm.shared import read_table, ship_package
 #: White space as Unicode defines it; the pattern splits a text into pieces that are merged separately.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -134,15 +136,27 @@ class MergeEncoder:
         import regex
 
         self.table, self.split = MergeTable(read_ranks(ranks_path)), regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(itertools.count().__next__)  # pieces in the order they came
+        self.ids, self.sizes, self.ends = (np.zeros(0, kind) for kind in ("int32", "int64", "int64"))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list({piece for text in texts for piece in self.split(text)}.difference(self.known))
-        for piece, ids in zip(new, replay_merges([p.encode() for p in new], self.table), strict=True):
-            self.known[piece] = ids.astype("int32").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), "int32") for text in texts]
+        if len(self.number) > CACHED_PIECES:
+            self.forget()
+        known = len(self.number)
+        coded = [np.fromiter(map(self.number.__getitem__, self.split(text)), "int64") for text in texts]
+        merged = replay_merges([piece.encode() for piece in itertools.islice(self.number, known, None)], self.table)
+        self.ids = np.concatenate([self.ids, *merged]).astype("int32")
+        self.sizes = np.append(self.sizes, np.array([len(ids) for ids in merged], "int64"))
+        self.ends = np.cumsum(self.sizes)
+        return [self.ids_of(pieces) for pieces in coded]
+
+    def ids_of(self, pieces: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[pieces]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[pieces] - ends, sizes)]
 
 
 @functools.cache
