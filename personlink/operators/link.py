@@ -6,11 +6,13 @@ the source side, one for the target side). Every step is a DataFrame operator:
 * :func:`exact_link` - equi-join on (name, birthdate, gender); the lowest target
   row wins and scores 100 whatever the weights;
 * :func:`unlinked` - anti-join: the source rows left for fuzzy matching;
-* :func:`candidate_pairs` - lossless blocking (see :mod:`.blocking`), hot keys
-  split by :func:`.skew.salted_join`;
+* :func:`candidate_pairs` - lossless blocking (see :mod:`.blocking`), keys with
+  very many pairs split by :func:`.skew.salted_join`, and an upper bound on the
+  score that drops hopeless pairs before any string is compared;
 * :func:`score_pairs` - name, date and gender scores and the weighted total;
 * :func:`similarity_join` - the scored pairs reaching the threshold;
-* :func:`best_match` - top-1 per source row, lowest target row on ties;
+* :func:`best_targets` - the best few targets per source row, lowest target row
+  on ties, without building every pair of a shared name;
 * :func:`link` - all of the above: one row per linked source row.
 
 Optional ``by`` columns (a manifest set ID) partition every join and window, so
@@ -20,6 +22,7 @@ several independent source/target pairs link in one plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,13 +33,16 @@ from personlink.config import LinkSettings
 from personlink.functions.similarity import string_ratio
 from personlink.operators.blocking import plan_passes
 from personlink.operators.prefix import element_frequencies, prefix_keys
-from personlink.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from personlink.operators.skew import PAIRS_PER_TASK, salted_join
 from personlink.session import materialize
 
 PAIR_COLUMNS = (
     "row_no", "id_number", "name_norm", "birth_date", "gender_norm",
     "given_name", "middle_name", "surname", "sorted_key",
 )
+GROUP_KEYS = ("name_norm", "birth_date", "gender_norm")
+COMPARED_PARTS = ("surname", "given_name", "sorted_key")
+LETTER_COLUMNS = tuple(f"{part}_{times}" for part in COMPARED_PARTS for times in ("once", "twice"))
 
 
 def _by(by: Sequence[str]) -> list[str]:
@@ -98,13 +104,66 @@ def _token_key(token: Column, cutoff: int | None) -> Column:
     return F.when(F.length(token) < cutoff, token).otherwise(F.lit("*"))
 
 
+def with_letters(keys: DataFrame) -> DataFrame:
+    """Adds two 64-bit sets per compared name part: its letters, and those it repeats.
+
+    Letters fall into 64 classes by code point, so the sets may merge letters
+    but never tell equal ones apart.
+    """
+
+    def sets(part: str) -> Column:
+        none = F.lit(0).cast("long")
+
+        def add(seen: Column, letter: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
+            return F.struct(
+                seen["once"].bitwiseOR(bit).alias("once"),
+                seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit)).alias("twice"),
+            )
+
+        letters = F.regexp_extract_all(part, F.lit("(?s)."), F.lit(0))
+        return F.aggregate(letters, F.struct(none.alias("once"), none.alias("twice")), add)
+
+    found = keys.withColumns({f"_{part}": sets(part) for part in COMPARED_PARTS})
+    columns = [F.col(f"_{part}")[times].alias(f"{part}_{times}") for part in COMPARED_PARTS for times in ("once", "twice")]
+    return found.select(*keys.columns, *columns)
+
+
+def ratio_bound(part: str) -> Column:
+    """A ratio that neither string kernel exceeds: letters without a counterpart cannot match."""
+
+    def unmatched(a: str, b: str) -> Column:
+        return sum(
+            F.bit_count(F.col(f"{a}_{part}_{times}").bitwiseAND(F.bitwise_not(f"{b}_{part}_{times}")))
+            for times in ("once", "twice")
+        )
+
+    s_length, t_length = F.length(f"s_{part}"), F.length(f"t_{part}")
+    common = F.least(s_length - unmatched("s", "t"), t_length - unmatched("t", "s"))
+    return F.coalesce(F.ceil(200 * common / F.nullif(s_length + t_length, F.lit(0))), F.lit(100))
+
+
+def can_qualify(settings: LinkSettings) -> Column:
+    """Whether a pair with letter sets may still reach the threshold."""
+    wn, wd, wg = settings.integer_weights
+    middle = middle_score(
+        F.col("s_given_name"), F.col("s_middle_name"), F.col("t_given_name"), F.col("t_middle_name"), F.lit(100)
+    )
+    name = F.when(F.col("s_name_norm") == F.col("t_name_norm"), 1000).otherwise(
+        4 * ratio_bound("surname") + 3 * ratio_bound("given_name") + middle + 2 * ratio_bound("sorted_key")
+    )
+    dates = agreement(F.col("s_birth_date"), F.col("t_birth_date"))
+    genders = agreement(F.col("s_gender_norm"), F.col("t_gender_norm"))
+    return wn * name + wd * 10 * dates + wg * 10 * genders >= settings.threshold_points
+
+
 def candidate_pairs(
     src: DataFrame,
     tgt: DataFrame,
     settings: LinkSettings = LinkSettings(),
     by: Sequence[str] = (),
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_pairs: int = PAIRS_PER_TASK,
     date_passes: bool | None = None,
 ) -> DataFrame:
     """Every (source, target) pair that can reach the threshold, each once.
@@ -113,11 +172,10 @@ def candidate_pairs(
     normalised name take no part: they can never link. ``date_passes`` keeps
     only the passes on equal birthdates (True) or only the others (False).
     """
-    src = src.where(F.col("name_norm").isNotNull())
-    tgt = tgt.where(F.col("name_norm").isNotNull())
+    src = with_letters(src.where(F.col("name_norm").isNotNull()))
+    tgt = with_letters(tgt.where(F.col("name_norm").isNotNull()))
     passes = [p for p in plan_passes(settings) if date_passes is None or p.date_equal == date_passes]
-    total = src.count() + tgt.count() if passes else 0
-    out = [_pass_pairs(src, tgt, p, by, hot_rows, total) for p in passes]
+    out = [_pass_pairs(src, tgt, p, settings, by, max_pairs) for p in passes]
     if not out:
         # Nothing can reach the threshold: an empty pair table of the same shape.
         s = src.select(*[F.col(c) for c in by], *[F.col(c).alias("s_" + c) for c in PAIR_COLUMNS])
@@ -127,7 +185,7 @@ def candidate_pairs(
 
 
 def _pass_pairs(
-    src: DataFrame, tgt: DataFrame, p, by: Sequence[str], hot_rows: int, total_rows: int
+    src: DataFrame, tgt: DataFrame, p, settings: LinkSettings, by: Sequence[str], max_pairs: int
 ) -> DataFrame:
     """The pairs of one blocking pass (see :mod:`.blocking`)."""
     keys: list[tuple[str, Column]] = []
@@ -142,9 +200,10 @@ def _pass_pairs(
         g_freq = element_frequencies([src, tgt], g_cut, "given_name")
 
         def with_prefixes(df: DataFrame) -> DataFrame:
-            sur = prefix_keys(df, "row_no", s_cut, p.min_surname_ratio, s_freq, "surname", "prefix")
-            giv = prefix_keys(df, "row_no", g_cut, p.min_given_ratio, g_freq, "given_name", "gprefix")
-            return df.join(sur, "row_no").join(giv, "row_no")
+            ids = _by(by) + ["row_no"]
+            sur = prefix_keys(df, ids, s_cut, p.min_surname_ratio, s_freq, "surname", "prefix")
+            giv = prefix_keys(df, ids, g_cut, p.min_given_ratio, g_freq, "given_name", "gprefix")
+            return df.join(sur, ids).join(giv, ids)
 
         src, tgt = with_prefixes(src), with_prefixes(tgt)
         pair_key = F.explode(
@@ -161,16 +220,18 @@ def _pass_pairs(
 
     def side(df: DataFrame, tag: str) -> DataFrame:
         cols = [F.col(c) for c in by] + [expr.alias(k) for k, expr in keys]
-        cols += [F.col(c).alias(tag + c) for c in list(PAIR_COLUMNS) + extra]
+        cols += [F.col(c).alias(tag + c) for c in [*PAIR_COLUMNS, *LETTER_COLUMNS, *extra]]
         projected = df.select(*cols)
         for k in key_names:
             projected = projected.where(F.col(k).isNotNull())
         return projected
 
-    pairs = salted_join(
-        side(src, "s_"), side(tgt, "t_"), _by(by) + key_names, "s_row_no", "t_row_no",
-        hot_rows=hot_rows, total_rows=total_rows,
-    )
+    left, right, shared = side(src, "s_"), side(tgt, "t_"), _by(by) + key_names
+    if shared:
+        pairs = salted_join(left, right, shared, "s_row_no", "t_row_no", max_pairs=max_pairs)
+    else:
+        pairs = left.join(right)  # no key at all: only settings that opt in to broad blocking get here
+    pairs = pairs.where(can_qualify(settings)).drop(*[tag + c for tag in ("s_", "t_") for c in LETTER_COLUMNS])
     if prefix:
         first = F.concat(
             F.element_at(F.array_intersect("s_prefix", "t_prefix"), 1),
@@ -268,12 +329,16 @@ def similarity_join(
     settings: LinkSettings = LinkSettings(),
     by: Sequence[str] = (),
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_pairs: int = PAIRS_PER_TASK,
+    date_passes: bool | None = None,
 ) -> DataFrame:
     """Scored pairs at or above the threshold (sources should exclude exact links)."""
-    pairs = candidate_pairs(src, tgt, settings, by, hot_rows=hot_rows)
-    scored = score_pairs(pairs, settings)
-    return scored.where(F.col("points") >= F.lit(settings.threshold_points)).select(
+    reaches = F.col("points") >= F.lit(settings.threshold_points)
+    pairs = candidate_pairs(src, tgt, settings, by, max_pairs=max_pairs, date_passes=date_passes)
+    if settings.kernel != "indel":
+        # No kernel exceeds this one, which is much faster: it leaves few pairs to the other.
+        pairs = score_pairs(pairs, replace(settings, kernel="indel")).where(reaches).select(*pairs.columns)
+    return score_pairs(pairs, settings).where(reaches).select(
         *_by(by),
         F.col("s_row_no").alias("src_row_no"),
         F.col("s_id_number").alias("record_id"),
@@ -292,9 +357,56 @@ def rank_candidates(similar: DataFrame, k: int, by: Sequence[str] = ()) -> DataF
     )
 
 
-def best_match(similar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per source row: its highest-scoring target, lowest row on ties."""
-    return rank_candidates(similar, 1, by).drop("candidate_rank")
+def lowest_rows(keys: DataFrame, by: Sequence[str] = (), k: int = 1) -> DataFrame:
+    """The ``k`` lowest key rows of each (name, birthdate, gender); NULLs form groups of their own."""
+    w = Window.partitionBy(*_by(by), *GROUP_KEYS).orderBy("row_no")
+    return keys.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
+
+
+def best_targets(
+    src: DataFrame,
+    tgt: DataFrame,
+    settings: LinkSettings = LinkSettings(),
+    by: Sequence[str] = (),
+    k: int = 1,
+    *,
+    max_pairs: int = PAIRS_PER_TASK,
+) -> DataFrame:
+    """The ``k`` best rows of the similarity join per source row, with their ``candidate_rank``.
+
+    Rows with the same name, birthdate and gender score alike against every
+    counterpart, so one source row of such a group is scored, against the ``k``
+    lowest rows of each target group. Where birthdates differ they do not
+    matter at all: there, rows are grouped by name and gender alone. A pair met
+    that way whose birthdates do agree is also met, with a higher score, among
+    the pairs on equal birthdates.
+    """
+    src, tgt = (side.where(F.col("name_norm").isNotNull()) for side in (src, tgt))
+    no_date = F.lit(None).cast("date")
+    answers = []
+    sources, targets = src, tgt
+    for dated, shared in ((True, GROUP_KEYS), (False, ("name_norm", "gender_norm"))):
+        if not dated:
+            sources, targets = sources.withColumn("birth_date", no_date), targets.withColumn("birth_date", no_date)
+        sources, targets = materialize(lowest_rows(sources, by)), materialize(lowest_rows(targets, by, k))
+        similar = similarity_join(sources, targets, settings, by, max_pairs=max_pairs, date_passes=dated)
+        best = rank_candidates(similar, k, by).drop("record_id", "candidate_rank")
+        scored = sources.select(*_by(by), *shared, F.col("row_no").alias("src_row_no"))
+        found = best.join(scored, _by(by) + ["src_row_no"]).drop("src_row_no").alias("found")
+        same = [F.col(f"row.{c}").eqNullSafe(F.col(f"found.{c}")) for c in [*_by(by), *shared]]
+        answers.append(
+            src.alias("row").join(found, same).select(
+                *[F.col(f"row.{c}") for c in by],
+                F.col("row.row_no").alias("src_row_no"),
+                F.col("row.id_number").alias("record_id"),
+                "found.tgt_row_no", "found.license_id", "found.points", "found.match_score",
+            )
+        )
+    either = answers[0].unionByName(answers[1])
+    if k > 1:
+        pair = [c for c in either.columns if c not in ("points", "match_score")]
+        either = either.groupBy(*pair).agg(F.max("points").alias("points"), F.max("match_score").alias("match_score"))
+    return rank_candidates(either, k, by)
 
 
 def link(
@@ -303,7 +415,7 @@ def link(
     settings: LinkSettings = LinkSettings(),
     by: Sequence[str] = (),
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_pairs: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Link each source key row to its single best target row.
 
@@ -319,49 +431,5 @@ def link(
         F.lit(True).alias("is_exact"),
     )
     rest = materialize(unlinked(src, exact, by).where(F.col("name_norm").isNotNull()))
-    # Rows with the same name, birthdate and gender score identically against
-    # every counterpart: only the lowest target row of such a group can win,
-    # and equal source rows get the same answer. Scoring one representative
-    # per group keeps namesake-heavy blocks (one name on many rows) from
-    # multiplying into pairs; the answer is then fanned out to every row.
-    src_reps = materialize(representatives(rest, by, with_id=False))
-    tgt_reps = materialize(representatives(tgt.where(F.col("name_norm").isNotNull()), by))
-    best = best_match(similarity_join(src_reps, tgt_reps, settings, by, hot_rows=hot_rows), by)
-    keyed = best.join(
-        src_reps.select(*_by(by), F.col("row_no").alias("src_row_no"), *GROUP_KEYS), _by(by) + ["src_row_no"]
-    ).select(*_by(by), *GROUP_KEYS, "tgt_row_no", "license_id", "points", "match_score")
-    r = rest.alias("r")
-    k = keyed.alias("k")
-    condition = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in _by(by) + list(GROUP_KEYS)]
-    fuzzy = r.join(k, condition).select(
-        *[F.col(f"r.{c}") for c in by],
-        F.col("r.row_no").alias("src_row_no"),
-        F.col("r.id_number").alias("record_id"),
-        "k.tgt_row_no",
-        "k.license_id",
-        "k.points",
-        "k.match_score",
-        F.lit(False).alias("is_exact"),
-    )
-    return exact_rows.unionByName(fuzzy)
-
-
-GROUP_KEYS = ("name_norm", "birth_date", "gender_norm")
-_NAME_PARTS = ("given_name", "middle_name", "surname", "n_tokens", "sorted_key")
-
-
-def representatives(keys: DataFrame, by: Sequence[str] = (), with_id: bool = True) -> DataFrame:
-    """One key row per (name, birthdate, gender): the lowest row and its ID.
-
-    The name parts are functions of the normalised name, so they ride along
-    as grouping columns. NULL birthdates or genders form groups of their own.
-    Without ``with_id`` the ID is left NULL and a plain hash aggregate suffices.
-    """
-    group = _by(by) + list(GROUP_KEYS) + list(_NAME_PARTS)
-    if not with_id:
-        return keys.groupBy(*group).agg(F.min("row_no").alias("row_no")).withColumn(
-            "id_number", F.lit(None).cast("string")
-        )
-    return keys.groupBy(*group).agg(F.min(F.struct("row_no", "id_number")).alias("_rep")).select(
-        *group, F.col("_rep.row_no").alias("row_no"), F.col("_rep.id_number").alias("id_number")
-    )
+    fuzzy = best_targets(rest, tgt, settings, by, max_pairs=max_pairs)
+    return exact_rows.unionByName(fuzzy.drop("candidate_rank").withColumn("is_exact", F.lit(False)))

@@ -25,7 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ELEMENTS = 1_000_000
 _SEP = "\u0001"
 
 
@@ -49,31 +48,31 @@ def elements(surname: Column) -> Column:
 
 def prefix_keys(
     df: DataFrame,
-    id_col: str,
+    ids: Sequence[str],
     cutoff: int | None,
     min_ratio: int,
     frequencies: DataFrame,
     token: str = "surname",
     out: str = "prefix",
 ) -> DataFrame:
-    """``id_col`` and ``out``: the join elements of each row's ``token``, in global order."""
+    """``ids`` (which name one row) and ``out``: the join elements of each row's ``token``, in global order."""
     long_name = F.lit(False) if cutoff is None else F.length(token) >= cutoff
-    rows = df.select(id_col, F.col(token).alias("_token"), long_name.alias("_long"))
+    rows = df.select(*ids, F.col(token).alias("_token"), long_name.alias("_long"))
     short = rows.where(~F.col("_long")).select(
-        id_col, F.array(F.concat(F.lit("="), F.col("_token"))).alias(out)
+        *ids, F.array(F.concat(F.lit("="), F.col("_token"))).alias(out)
     )
     exploded = rows.where(F.col("_long")).select(
-        id_col,
+        *ids,
         overlap_needed(F.length("_token"), min_ratio).alias("_alpha"),
         F.length("_token").alias("_len"),
         F.explode(elements(F.col("_token"))).alias("element"),
     )
     ranked = exploded.join(frequencies, "element")
-    grouped = ranked.groupBy(id_col, "_len", "_alpha").agg(
+    grouped = ranked.groupBy(*ids, "_len", "_alpha").agg(
         F.array_sort(F.collect_list(F.struct("n", "element"))).alias("_sorted")
     )
     long = grouped.select(
-        id_col,
+        *ids,
         F.transform(
             F.slice("_sorted", 1, F.greatest(F.col("_len") - F.col("_alpha") + 1, F.lit(1))),
             lambda x: x["element"],
@@ -93,6 +92,4 @@ def element_frequencies(sides: Sequence[DataFrame], cutoff: int | None, token: s
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    table = counts.groupBy("element").agg(F.count(F.lit(1)).alias("n"))
-    size = table.count()
-    return F.broadcast(table) if size <= MAX_BROADCAST_ELEMENTS else table
+    return counts.groupBy("element").agg(F.count(F.lit(1)).alias("n"))

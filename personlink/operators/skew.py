@@ -2,15 +2,11 @@
 
 Candidate generation joins both sides on keys such as a birthdate, where one
 value (a placeholder date, say) may hold a large share of the rows and produce
-``n_left * n_right`` pairs in a single task. Here every hot key is cut into a
-grid: its left rows are split into ``a`` buckets and copied to ``b`` buckets of
-the right side, and vice versa, so each of the ``a * b`` cells is an ordinary
-join task of about ``n_left/a * n_right/b`` pairs. Cold keys keep one cell and
-are neither copied nor split.
-
-The table of hot keys is broadcast. Its size is bounded by construction: a key
-is hot only when one side has more than ``hot_rows`` rows for it, and
-``hot_rows`` is at least ``(rows_left + rows_right) / max_hot_keys``.
+``n_left * n_right`` pairs in a single task. Here every key with more pairs than
+a task should compare is cut into a grid: its left rows are dealt over rows of
+cells and its right rows over columns, and each side is copied along the other
+direction, so every cell is an ordinary join key with a bounded number of pairs.
+All other keys are neither copied nor split.
 """
 
 from __future__ import annotations
@@ -21,13 +17,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 20_000
-DEFAULT_MAX_HOT_KEYS = 100_000
-DEFAULT_MAX_SPLITS = 64
+from personlink.session import materialize
+
+PAIRS_PER_TASK = 25_000_000
 
 
-def _bucket(row_id: Column, n: Column) -> Column:
-    return F.pmod(F.xxhash64(row_id), n.cast("long")).cast("int")
+def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], max_pairs: int) -> DataFrame:
+    """Keys with more than ``max_pairs`` pairs, and into how many parts each side is dealt."""
+    edge = max(math.isqrt(max_pairs), 1)
+    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_left")).join(
+        right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_right")), list(keys)
+    )
+    return counts.where(n_left.cast("double") * n_right > max_pairs).select(
+        *keys,
+        F.ceil(n_left / edge).alias("_parts_left"),
+        F.ceil(n_right / edge).alias("_parts_right"),
+    )
 
 
 def salted_join(
@@ -37,55 +43,33 @@ def salted_join(
     left_id: str,
     right_id: str,
     *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_splits: int = DEFAULT_MAX_SPLITS,
-    total_rows: int | None = None,
+    max_pairs: int = PAIRS_PER_TASK,
 ) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on equal ``keys`` with hot keys split.
+    """Inner join of ``left`` and ``right`` on equal ``keys`` with heavy keys split.
 
-    ``left_id`` and ``right_id`` are unique row identifiers used to spread a hot
-    key's rows over buckets; ``total_rows`` (rows of both inputs) may be given
-    when already known. The result holds every column of both inputs once
-    (keys once) and exactly the rows of the plain inner join.
+    ``left_id`` and ``right_id`` are row identifiers used to deal a heavy key's
+    rows evenly. The result holds every column of both inputs once (keys once)
+    and exactly the rows of the plain inner join.
     """
     keys = list(keys)
-    total = total_rows if total_rows is not None else left.count() + right.count()
-    hot_rows = max(hot_rows, math.ceil(total / max_hot_keys))
+    heavy = materialize(heavy_keys(left, right, keys, max_pairs))
+    if heavy.isEmpty():
+        return left.join(right, keys)
 
-    left_counts = left.groupBy(keys).agg(F.count(F.lit(1)).alias("_n_left"))
-    right_counts = right.groupBy(keys).agg(F.count(F.lit(1)).alias("_n_right"))
-    hot = (
-        left_counts.join(right_counts, keys)
-        .where((F.col("_n_left") > hot_rows) | (F.col("_n_right") > hot_rows))
-        .select(
-            *keys,
-            F.least(F.ceil(F.col("_n_left") / hot_rows), F.lit(max_splits)).cast("int").alias("_split_left"),
-            F.least(F.ceil(F.col("_n_right") / hot_rows), F.lit(max_splits)).cast("int").alias("_split_right"),
+    def parts(side: str) -> Column:
+        return F.coalesce(F.col(f"_parts_{side}"), F.lit(1).cast("long"))
+
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(heavy, keys, "left")
+            .withColumn(f"_cell_{own}", F.pmod(F.xxhash64(row_id), parts(own)))
+            .withColumn(f"_cell_{other}", F.explode(F.sequence(F.lit(0).cast("long"), parts(other) - 1)))
+            .drop("_parts_left", "_parts_right")
         )
-    )
-    hot_b = F.broadcast(hot)
 
-    split_left = F.coalesce(F.col("_split_left"), F.lit(1))
-    split_right = F.coalesce(F.col("_split_right"), F.lit(1))
-    left_s = (
-        left.join(hot_b, keys, "left")
-        .withColumn("_salt_left", _bucket(F.col(left_id), split_left))
-        .withColumn("_salt_right", F.explode(F.sequence(F.lit(0), split_right - 1)))
-        .drop("_split_left", "_split_right")
-    )
-    right_s = (
-        right.join(hot_b, keys, "left")
-        .withColumn("_salt_right", _bucket(F.col(right_id), split_right))
-        .withColumn("_salt_left", F.explode(F.sequence(F.lit(0), split_left - 1)))
-        .drop("_split_left", "_split_right")
-    )
-    # Hash-partition both sides on the full join key: the pair work that follows
-    # spreads over the session's shuffle partitions even when one side is tiny.
-    join_keys = keys + ["_salt_left", "_salt_right"]
-    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_s = left_s.repartition(n, *join_keys)
-    right_s = right_s.repartition(n, *join_keys)
-    return left_s.join(right_s, join_keys).drop(
-        "_salt_left", "_salt_right"
+    cells = ["_cell_left", "_cell_right"]
+    return (
+        dealt(left, left_id, "left", "right")
+        .join(dealt(right, right_id, "right", "left"), keys + cells)
+        .drop(*cells)
     )

@@ -117,14 +117,12 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source row of the similarity join, its best target (lowest row on ties)."""
     keys = key_tables(spark, data_dir)
-    similar = L.similarity_join(_fuzzy_sources(keys), keys.tgt)
-    return L.best_match(similar).select("src_row_no", "tgt_row_no", "match_score")
+    return L.best_targets(_fuzzy_sources(keys), keys.tgt).select("src_row_no", "tgt_row_no", "match_score")
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best targets at or above the threshold per source row without exact link."""
     keys = key_tables(spark, data_dir)
-    similar = L.similarity_join(_fuzzy_sources(keys), keys.tgt)
-    return L.rank_candidates(similar, 3).select(
+    return L.best_targets(_fuzzy_sources(keys), keys.tgt, k=3).select(
         "src_row_no", F.col("candidate_rank").cast("int"), "tgt_row_no", "match_score"
     )

@@ -51,7 +51,7 @@ def test_hot_key_splitting_keeps_links(spark, odd_dir):
     plain = {tuple(r) for r in L.link(keys.src, keys.tgt).select("src_row_no", "tgt_row_no", "points").collect()}
     split = {
         tuple(r)
-        for r in L.link(keys.src, keys.tgt, hot_rows=3).select("src_row_no", "tgt_row_no", "points").collect()
+        for r in L.link(keys.src, keys.tgt, max_pairs=9).select("src_row_no", "tgt_row_no", "points").collect()
     }
     assert plain == split
 
