@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def found(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, on any file system Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath()) for f in files or []]
+
+
+def state_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where jobs over ``data_dir`` keep the tables that later runs resume or merge into.
+
+    ``spark.personlink.output.dir`` names the folder. Without it, state lies in
+    the application's checkpoint folder and lasts as long as the application.
+    """
+    base = spark.conf.get("spark.personlink.output.dir", None) or checkpoint_dir(spark) + "/personlink-output"
+    return f"{base.rstrip('/')}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a narrow scan at least the cluster's default parallelism.
 

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personlink.session import materialize
+from personlink.session import found, materialize
 
 # Functions of this module run in Python workers. Shipping them by value means
 # the workers need not have this package installed or on their path.
@@ -112,15 +112,13 @@ def parse_file(upload_id: int, side: str, file_name: str, content: bytes) -> lis
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split(" ")[0] for c in PARSED_SCHEMA.split(", ")]
     for batch in batches:
-        out: list[dict] = []
         for upload_id, side, file_name, content in zip(
             batch["upload_id"], batch["side"], batch["file_name"], batch["content"]
         ):
-            out.extend(parse_file(int(upload_id), side, file_name, content))
-        frame = pd.DataFrame(out, columns=columns)
-        frame["record_no"] = frame["record_no"].astype("Int32")
-        frame["n_records"] = frame["n_records"].astype("Int64")
-        yield frame
+            frame = pd.DataFrame(parse_file(int(upload_id), side, file_name, content), columns=columns)
+            frame["record_no"] = frame["record_no"].astype("Int32")
+            frame["n_records"] = frame["n_records"].astype("Int64")
+            yield frame
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -152,34 +150,32 @@ def upload_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("upload_id").distinct()
-    except Exception:
-        return None
+def _write_uploads(rows: DataFrame, path: str) -> None:
+    """Each upload's rows in a partition of their own, which a repeated load replaces."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id").parquet(path)
 
 
 def ingest(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:
     """Loads every new upload and returns the per-file report.
 
-    Valid files append their records (with upload_id and record_no) to
+    Valid files add their records (with upload_id and record_no) to
     ``root/source_records`` or ``root/target_records``; rejected files go to
     ``root/quarantine`` with their missing columns. Uploads already recorded in
-    ``root/upload_log`` are skipped, so a rerun loads no upload twice.
+    ``root/upload_log`` are skipped. The log is written last: a stopped run
+    loads its uploads again, in place of what it had written of them.
     """
     log_path = f"{root}/upload_log"
-    done = _existing_ids(spark, log_path)
-    pending = uploads if done is None else uploads.join(done, "upload_id", "left_anti")
+    pending = uploads
+    if found(spark, f"{log_path}/*.parquet"):
+        pending = uploads.join(spark.read.parquet(log_path).select("upload_id"), "upload_id", "left_anti")
     parsed = materialize(parse_uploads(pending))
     records = parsed.where(F.col("kind") == "record")
     report = materialize(upload_report(parsed))
     for side, folder in (("source", "source_records"), ("target", "target_records")):
-        part = records.where(F.col("side") == side).select(*PEOPLE_COLUMNS)
-        part.write.mode("append").parquet(f"{root}/{folder}")
+        _write_uploads(records.where(F.col("side") == side).select(*PEOPLE_COLUMNS), f"{root}/{folder}")
     rejected = report.where(F.col("status") == "rejected").join(
         pending.select("upload_id", "content", "uploaded_at"), "upload_id"
     )
-    rejected.write.mode("append").parquet(f"{root}/quarantine")
-    # The log is written last: an interrupted run loads its uploads again.
+    _write_uploads(rejected, f"{root}/quarantine")
     report.write.mode("append").parquet(log_path)
     return report
