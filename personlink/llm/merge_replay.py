@@ -25,7 +25,7 @@ from personlink.llm.shared import read_table, ship_package
 #: White space as Unicode defines it; the pattern splits a text into pieces that are merged separately.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED_PIECES = 600_000
+CACHED_PIECES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
