@@ -11,6 +11,7 @@ import base64
 import functools
 import heapq
 import itertools
+import operator
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,12 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personlink.llm.shared import read_table, ship_package
+from personlink.llm.shared import read_table, ship_package, written
 
 #: White space as Unicode defines it; the pattern splits a text into pieces that are merged separately.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 CACHED_PIECES = 250_000
+#: Bytes of distinct pieces merged together; a longer piece is merged alone.
+PORTION = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,7 +63,7 @@ class MergeTable:
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], "int64")
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left * self.none + right
+        pair = left.astype("int64") * self.none + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], self.none)
 
@@ -79,9 +82,9 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> list[np.ndarray]:
     text = np.frombuffer(b"".join(pieces), "uint8")
     ends = np.cumsum([len(p) for p in pieces], dtype="int64")
     starts = np.append(0, ends)[:-1]
-    token = np.append(table.bytes[text], -1)  # the last place stands for "no neighbour"
+    token = np.append(table.bytes[text], -1).astype("int32")  # the last place stands for "no neighbour"
     nothing = len(text)
-    after, before = np.arange(1, nothing + 2), np.arange(-1, nothing)
+    after, before = np.arange(1, nothing + 2, dtype="int32"), np.arange(-1, nothing, dtype="int32")
     filled = ends > starts
     after[ends[filled] - 1], before[starts[filled]] = nothing, nothing
     places: dict[int, list[np.ndarray]] = {}  # the inverted index: positions of the pairs behind each merge
@@ -129,6 +132,12 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> list[np.ndarray]:
     return [np.array([table.ranks[piece]]) if piece in table.ranks else found for piece, found in zip(pieces, ids)]
 
 
+def portions(pieces: list[bytes]) -> Iterator[list[bytes]]:
+    ends = np.cumsum([len(piece) for piece in pieces], dtype="int64") // PORTION
+    for _, part in itertools.groupby(zip(ends.tolist(), pieces), key=operator.itemgetter(0)):
+        yield [piece for _, piece in part]
+
+
 class MergeEncoder:
     """Encodes batches of texts; pieces seen before are not merged again."""
 
@@ -147,9 +156,12 @@ class MergeEncoder:
             self.forget()
         known = len(self.number)
         coded = [np.fromiter(map(self.number.__getitem__, self.split(text)), "int64") for text in texts]
-        merged = replay_merges([piece.encode() for piece in itertools.islice(self.number, known, None)], self.table)
-        self.ids = np.concatenate([self.ids, *merged]).astype("int32")
-        self.sizes = np.append(self.sizes, np.array([len(ids) for ids in merged], "int64"))
+        ids, sizes = [self.ids], [self.sizes]
+        for part in portions([piece.encode() for piece in itertools.islice(self.number, known, None)]):
+            merged = replay_merges(part, self.table)
+            ids.append(np.concatenate(merged).astype("int32"))
+            sizes.append(np.array([len(found) for found in merged], "int64"))
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
         self.ends = np.cumsum(self.sizes)
         return [self.ids_of(pieces) for pieces in coded]
 
@@ -197,8 +209,12 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, the number of tokens, and digests of the ids and of the text decoded from them."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks_path), ranks_path)
+    """``doc_id``, the number of tokens, and digests of the ids and of the text decoded from them.
+
+    The ids are written first, so that encoding and decoding do not hold Python workers at the same time.
+    """
+    encoded = written(encode_texts(docs.select("doc_id", "text"), ranks_path), "token-ids")
+    decoded = decode_ids(encoded, ranks_path)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
