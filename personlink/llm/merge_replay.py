@@ -27,8 +27,8 @@ from personlink.llm.shared import read_table, ship_package, written
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 CACHED_PIECES = 250_000
-#: Bytes of distinct pieces merged together; a longer piece is merged alone.
-PORTION = 1 << 20
+#: Bytes of distinct pieces merged together, and characters of text encoded together. Neither cuts a piece or text.
+PIECE_PORTION, TEXT_PORTION = 1 << 20, 1 << 23
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -132,10 +132,11 @@ def replay_merges(pieces: list[bytes], table: MergeTable) -> list[np.ndarray]:
     return [np.array([table.ranks[piece]]) if piece in table.ranks else found for piece, found in zip(pieces, ids)]
 
 
-def portions(pieces: list[bytes]) -> Iterator[list[bytes]]:
-    ends = np.cumsum([len(piece) for piece in pieces], dtype="int64") // PORTION
-    for _, part in itertools.groupby(zip(ends.tolist(), pieces), key=operator.itemgetter(0)):
-        yield [piece for _, piece in part]
+def portions(items: list, size: int) -> Iterator[list]:
+    """Consecutive items of about ``size`` bytes or characters in all."""
+    ends = np.cumsum([len(item) for item in items], dtype="int64") // size
+    for _, part in itertools.groupby(zip(ends.tolist(), items), key=operator.itemgetter(0)):
+        yield [item for _, item in part]
 
 
 class MergeEncoder:
@@ -152,12 +153,15 @@ class MergeEncoder:
         self.ids, self.sizes, self.ends = (np.zeros(0, kind) for kind in ("int32", "int64", "int64"))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [ids for part in portions(texts, TEXT_PORTION) for ids in self.encode_together(part)]
+
+    def encode_together(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > CACHED_PIECES:
             self.forget()
         known = len(self.number)
-        coded = [np.fromiter(map(self.number.__getitem__, self.split(text)), "int64") for text in texts]
+        coded = [np.fromiter(map(self.number.__getitem__, self.split(text)), "int32") for text in texts]
         ids, sizes = [self.ids], [self.sizes]
-        for part in portions([piece.encode() for piece in itertools.islice(self.number, known, None)]):
+        for part in portions([piece.encode() for piece in itertools.islice(self.number, known, None)], PIECE_PORTION):
             merged = replay_merges(part, self.table)
             ids.append(np.concatenate(merged).astype("int32"))
             sizes.append(np.array([len(found) for found in merged], "int64"))
