@@ -27,6 +27,7 @@ from personlink.llm.shared import read_table, ship_package, written
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 CACHED_PIECES = 250_000
+BATCH_ROWS = 2000
 #: Bytes of distinct pieces merged together, and characters of text encoded together. Neither cuts a piece or text.
 PIECE_PORTION, TEXT_PORTION = 1 << 20, 1 << 23
 
@@ -215,9 +216,16 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, the number of tokens, and digests of the ids and of the text decoded from them.
 
-    The ids are written first, so that encoding and decoding do not hold Python workers at the same time.
+    The ids are written first, so that encoding and decoding do not hold Python workers at the same time,
+    and texts go to Python in smaller batches than Spark's usual 10,000 rows.
     """
-    encoded = written(encode_texts(docs.select("doc_id", "text"), ranks_path), "token-ids")
+    conf, rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(rows)
+    conf.set(rows, BATCH_ROWS)
+    try:
+        encoded = written(encode_texts(docs.select("doc_id", "text"), ranks_path), "token-ids")
+    finally:
+        conf.set(rows, usual)
     decoded = decode_ids(encoded, ranks_path)
     return decoded.select(
         "doc_id",
