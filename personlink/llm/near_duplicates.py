@@ -4,8 +4,10 @@ Documents with the same set of five-word shingles are one class member from the
 start. The others get a MinHash signature, and those that agree on a band of it meet
 in a bucket. There, two signatures are compared a stretch at a time, and a pair is
 dropped as soon as the posterior probability that its similarity reaches the
-threshold falls below a tolerance. What is left is verified on the shingle sets:
-documents are gathered by candidate group, large groups as a grid of blocks.
+threshold falls below a tolerance. What is left joins documents into candidate groups,
+whose pairs are compared the same way and verified on the shingle sets. Large buckets
+and groups are dealt out as a grid of blocks; only links to a smaller member and sums
+leave a task, never pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ BANDS, ROWS = 30, 5
 TOLERANCE = 1e-4
 BLOCK = 1000
 CHUNK = 512
+#: Bands in the first stretch, which unlike signatures do not survive.
+FIRST_BANDS = 4
+#: Shingle sets compared with one other at a time.
+SETS = 100
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,36 +77,47 @@ def least_matches(compared: int, threshold: float) -> int:
     return compared
 
 
-def likely_pairs(left: np.ndarray, right: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of pairs from two signature blocks that survive; a pair counts in its first common band only."""
-    i, j = (x.ravel() for x in np.indices((len(left), len(right)), "int32"))
-    matches = np.zeros(len(i), "int32")
-    for b in range(BANDS):
-        same = left[i, b * ROWS : (b + 1) * ROWS] == right[j, b * ROWS : (b + 1) * ROWS]
-        matches += same.sum(1, dtype="int32")
-        keep = matches >= least_matches((b + 1) * ROWS, threshold)
-        if b < band:
-            keep &= ~same.all(1)
-        i, j, matches = i[keep], j[keep], matches[keep]
-    return i, j
+@cache
+def floors(threshold: float) -> np.ndarray:
+    """``least_matches`` after each band."""
+    return np.array([[least_matches((b + 1) * ROWS, threshold)] for b in range(BANDS)], "uint8")
+
+
+def by_band(column: pd.Series) -> np.ndarray:
+    """Signatures as an array of bands, rows and documents."""
+    return np.ascontiguousarray(np.frombuffer(b"".join(column), "uint8").reshape(len(column), BANDS, ROWS).transpose(1, 2, 0))
+
 
+def likely(marks: np.ndarray, k: int, threshold: float) -> np.ndarray:
+    """Positions of the signatures that survive the comparison with the one at ``k``."""
+    left, matches = np.arange(marks.shape[2]), 0
+    for stretch in (slice(0, FIRST_BANDS), slice(FIRST_BANDS, BANDS)):
+        same = marks[stretch][:, :, left] == marks[stretch, :, k, None]
+        counts = same.sum(1, dtype="uint8").cumsum(0, dtype="uint8") + matches
+        keep = (counts >= floors(threshold)[stretch]).all(0)
+        left, matches = left[keep], counts[-1, keep]
+    return left
 
-class Forest:
-    """Links between the members of one group, by their position."""
 
-    def __init__(self, size: int):
-        self.root = list(range(size))
+def reached(marks: np.ndarray, threshold: float) -> np.ndarray:
+    """For each signature the first one that likely pairs connect it to; near copies cost one comparison each."""
+    roots, start, todo = np.full(marks.shape[2], -1), 0, []
+    while (roots < 0).any():
+        if not todo:
+            start = int((roots < 0).argmax())
+            roots[start], todo = start, [start]
+        near = likely(marks, todo.pop(), threshold)
+        near = near[roots[near] < 0]
+        roots[near] = start
+        todo += near.tolist()
+    return roots
 
-    def find(self, x: int) -> int:
-        while self.root[x] != x:
-            self.root[x] = self.root[self.root[x]]
-            x = self.root[x]
-        return x
 
-    def join(self, pairs: Iterator[tuple[int, int]]) -> None:
-        for a, b in pairs:
-            a, b = self.find(a), self.find(b)
-            self.root[max(a, b)] = min(a, b)
+def connect(roots: np.ndarray, members: np.ndarray) -> None:
+    """Give all that is connected to ``members`` the smallest of their roots."""
+    found = np.unique(roots[members])
+    if len(found) > 1:
+        roots[np.isin(roots, found)] = found[0]
 
 
 def groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -147,33 +164,33 @@ def hashed_words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashed"))
 
 
+def cells(rows: DataFrame) -> DataFrame:
+    """``rows`` of groups of ``blocks`` blocks, once for each pair of blocks ``x <= y`` that has their ``own``."""
+    placed = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return spread.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")).drop("other", "blocks")
+
+
 def candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """``node, root, partners``: what each document may be linked to, and a smaller one that leads to its group."""
+    """``node, root``: links that connect all documents of which a pair shares a bucket and survives."""
     band_bytes = lambda b: F.conv(F.hex(F.substring("signature", b * ROWS + 1, ROWS)), 16, 10).cast("long")
     keyed = members.select("node", F.posexplode(F.array(*[band_bytes(b) for b in range(BANDS)])).alias("band", "bucket"))
-    shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("band", "bucket"))).filter(F.col("n") > 1).drop("n")
-    met = shared.join(members.select("node", "signature"), "node").repartition("band", "bucket").sortWithinPartitions("band", "bucket", "node")
+    sizes = keyed.groupBy("band", "bucket").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    shared = keyed.join(written(sizes.select("band", "bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")), "buckets"), ["band", "bucket"])
+    keys = ["band", "bucket", "x", "y"]
+    met = cells(shared.join(members.select("node", "signature"), "node")).repartition(*keys).sortWithinPartitions(*keys, "node")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
-        for group in groups(batches, ["band", "bucket"]):
-            nodes, band = group["node"].to_numpy(), int(group["band"].iloc[0])
-            marks = np.frombuffer(b"".join(group["signature"]), "uint8").reshape(len(nodes), -1)
-            forest, partners = Forest(len(nodes)), {}
-            for a in range(0, len(nodes), CHUNK):
-                for b in range(a, len(nodes), CHUNK):
-                    i, j = likely_pairs(marks[a : a + CHUNK], marks[b : b + CHUNK], band, threshold)
-                    i, j = i[i + a < j + b] + a, j[i + a < j + b] + b
-                    forest.join(zip(i.tolist(), j.tolist()))
-                    for x, y in zip(i.tolist(), nodes[j].tolist()):
-                        partners.setdefault(x, []).append(y)
-            rows += [(nodes[x], nodes[forest.find(x)], partners.get(x, [])) for x in range(len(nodes)) if x in partners or forest.find(x) != x]
+        for group in groups(batches, keys):
+            nodes, roots = group["node"].to_numpy(), reached(by_band(group["signature"]), threshold)
+            rows += [(nodes[i], nodes[roots[i]]) for i in np.flatnonzero(roots != np.arange(len(roots))).tolist()]
             if len(rows) > 5000:
-                yield from compact(rows, ["node", "root", "partners"])
+                yield from compact(rows, ["node", "root"])
                 rows = []
-        yield from compact(rows, ["node", "root", "partners"])
+        yield from compact(rows, ["node", "root"])
 
-    return met.mapInPandas(compare, "node long, root long, partners array<long>")
+    return met.mapInPandas(compare, "node long, root long")
 
 
 def verified(docs: DataFrame, members: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
@@ -182,38 +199,40 @@ def verified(docs: DataFrame, members: DataFrame, found: DataFrame, threshold: f
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     grouped = connected_components(nodes, edges)
     sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    partners = found.groupBy("node").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = grouped.join(sizes, "component").withColumn("own", own).join(partners, "node", "left").join(members.select("node", "copies"), "node")
+    placed = grouped.join(sizes, "component").join(members.select("node", "copies", "signature"), "node")
     full = hashed_words(docs.join(placed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")).withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
-    spread = placed.join(full, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    cells = spread.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other")).drop("other", "blocks")
     keys = ["component", "x", "y"]
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         for group in groups(batches, keys):
             nodes, own, copies = (group[c].to_numpy() for c in ("node", "own", "copies"))
+            marks, roots, links = by_band(group["signature"]), np.arange(len(nodes)), np.zeros(len(nodes), "int64")
             sets = [shingles(np.asarray(w, "int64").view("uint64")) for w in group["hashed"]]
-            place, forest, links = {node: i for i, node in enumerate(nodes.tolist())}, Forest(len(nodes)), np.zeros(len(nodes), "int64")
+            sizes = np.array([len(s) for s in sets])
+            values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            sets, held = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(values), bool)
             same = group["x"].iloc[0] == group["y"].iloc[0]
-            for i, partners in enumerate(group["partners"]):
-                for node in [] if partners is None else partners.tolist():
-                    j = place.get(node)
-                    if j is None or (own[i] == own[j]) != same:
-                        continue  # another cell holds this pair
-                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if common >= threshold * (len(sets[i]) + len(sets[j]) - common):
-                        forest.join([(i, j)])
-                        links[i] += copies[j]
-                        links[j] += copies[i]
-            rows += [(nodes[i], nodes[forest.find(i)], links[i]) for i in np.flatnonzero(links).tolist()]
+            for i in range(len(nodes)):
+                near = likely(marks, i, threshold)
+                near = near[(near > i) & ((own[near] == own[i]) == same)]  # another cell holds the other pairs
+                held[sets[i]] = True
+                for start in range(0, len(near), SETS):
+                    part = near[start : start + SETS]
+                    starts = np.cumsum(sizes[part]) - sizes[part]
+                    common = np.add.reduceat(held[np.concatenate([sets[j] for j in part])], starts, dtype="int64")
+                    linked = part[common >= threshold * (sizes[i] + sizes[part] - common)]
+                    links[i] += copies[linked].sum()
+                    links[linked] += copies[i]
+                    connect(roots, np.append(linked, i))
+                held[sets[i]] = False
+            rows += [(nodes[i], nodes[roots[i]], links[i]) for i in np.flatnonzero(links).tolist()]
             if len(rows) > 5000:
                 yield from compact(rows, ["node", "root", "links"])
                 rows = []
         yield from compact(rows, ["node", "root", "links"])
 
-    return cells.repartition(*keys).sortWithinPartitions(*keys, "node").mapInPandas(verify, "node long, root long, links long")
+    return cells(placed.join(full, "node")).repartition(*keys).sortWithinPartitions(*keys, "node").mapInPandas(verify, "node long, root long, links long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from personlink.llm import near_duplicates as joins
 from personlink.llm.near_duplicates import near_duplicates, one_of_each_class
 from personlink.llm.repeated_windows import remove_repeats
 from personlink.llm.site_spread import remove_boilerplate
@@ -66,6 +67,21 @@ def test_near_duplicates_equal_brute_force(documents, odd_rows):
     assert Counter(kept) == Counter([None, *{reach(i) for i in sets}])
 
 
+def test_large_groups_of_near_copies_are_dealt_out(documents, monkeypatch):
+    gather = joins.groups
+
+    def small_groups(batches, keys):
+        for group in gather(batches, keys):
+            assert len(group) <= 45, "a task gathers a whole group"
+            yield group
+
+    monkeypatch.setattr(joins, "BLOCK", 10)
+    monkeypatch.setattr(joins, "groups", small_groups)
+    said = [f"said{i}" for i in range(100)]
+    rows = [(i, " ".join([*said, f"end{i}"]), "s") for i in range(90)]
+    assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == {(i, 0, 89) for i in range(90)}
+
+
 def test_boilerplate_stays_once(documents, odd_rows):
     rows = [(100 + i, f"Own text {i}\n  Subscribe now \n\nmore {i}", f"site{i}") for i in range(12)]
     rows += [(200 + i, f"Only here {i}\nOn few sites", f"site{i % 9}") for i in range(18)]
