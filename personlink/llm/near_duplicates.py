@@ -26,9 +26,11 @@ from personlink.operators.components import connected_components
 
 THRESHOLD = 0.8
 WIDTH = 5
-#: 30 bands of 5 values: a pair at the threshold misses all of them once in 150,000.
+#: 30 bands of 5 values: a pair at the threshold misses all of them once in 160,000.
 BANDS, ROWS = 30, 5
-TOLERANCE = 1e-4
+#: Applied after every band, this drops a pair at the threshold once in 530,000. Both together lose
+#: one in 120,000 there, and one in 900,000 at a similarity of 0.82.
+TOLERANCE = 1e-7
 BLOCK = 1000
 CHUNK = 512
 #: Bands in the first stretch, which unlike signatures do not survive.

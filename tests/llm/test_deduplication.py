@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from math import comb
 
 from personlink.llm import near_duplicates as joins
 from personlink.llm.near_duplicates import near_duplicates, one_of_each_class
@@ -82,6 +83,23 @@ def test_large_groups_of_near_copies_are_dealt_out(documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates(documents(rows)).collect()} == {(i, 0, 89) for i in range(90)}
 
 
+def test_pairs_at_the_threshold_are_rarely_lost():
+    equal = joins.THRESHOLD + (1 - joins.THRESHOLD) / 256  # values are compared by one byte
+    chances, lost = {(0, False): 1.0}, 0.0  # by equal values so far, and whether a band is equal throughout
+    for band in range(joins.BANDS):
+        least, after = joins.least_matches((band + 1) * joins.ROWS, joins.THRESHOLD), Counter()
+        for (matches, met), chance in chances.items():
+            for k in range(joins.ROWS + 1):
+                share = chance * comb(joins.ROWS, k) * equal**k * (1 - equal) ** (joins.ROWS - k)
+                if matches + k < least:
+                    lost += share
+                else:
+                    after[matches + k, met or k == joins.ROWS] += share
+        chances = after
+    lost += sum(chance for (_, met), chance in chances.items() if not met)
+    assert lost < 1 / 120_000
+
+
 def test_boilerplate_stays_once(documents, odd_rows):
     rows = [(100 + i, f"Own text {i}\n  Subscribe now \n\nmore {i}", f"site{i}") for i in range(12)]
     rows += [(200 + i, f"Only here {i}\nOn few sites", f"site{i % 9}") for i in range(18)]
