@@ -59,9 +59,10 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """``tree_id, leaf, message_id, depth``: the messages on the paths to each tree's best leaves.
 
     ``messages`` has ``tree_id, message_id, parent_id, score``. Branches rank by the score of their leaf,
-    then by its ``message_id``. Messages whose parent is missing are roots.
+    then by its ``message_id``. Messages whose parent is missing are roots. Those without ``tree_id`` are one tree.
     """
-    nodes = written(messages.select("tree_id", "message_id", "parent_id", "score"), "messages")
+    tree = F.struct("tree_id").alias("tree_id")  # joins match a missing id inside a struct
+    nodes = written(messages.select(tree, "message_id", "parent_id", "score"), "messages")
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("score"), F.desc("message_id")))
     leaves = nodes.join(parents, ["tree_id", "message_id"], "left_anti").withColumn("branch", rank).filter(F.col("branch") <= paths_per_tree)
@@ -74,7 +75,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         longer = paths.join(hop, ["tree_id", "message_id"]).select("tree_id", "leaf", F.col("up").alias("message_id"), (F.col("depth") + stride).alias("depth"))
         longer = written(longer, "paths")
         if longer.isEmpty():
-            return paths
+            return paths.select("tree_id.tree_id", "leaf", "message_id", "depth")
         paths = paths.unionByName(longer)
         above = hop.select("tree_id", F.col("message_id").alias("parent_id"), F.col("up"))
         jumps = written(jumps.join(above, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("up").alias("parent_id")), "jumps")
@@ -85,7 +86,8 @@ def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """``tree_id, leaf, formatted, loss_spans`` for the best paths of every reply tree.
 
     ``messages`` has ``tree_id, message_id, parent_id, score, role, text``, ids unique within a tree. Null
-    roles and texts are empty. Trees are independent and a conversation is one row, so its size bounds memory.
+    roles and texts are empty. Messages without ``tree_id`` are one tree, whose ``tree_id`` is null. Trees are
+    independent and a conversation is one row, so its size bounds memory.
     """
     ship_package(messages.sparkSession)
     chosen = best_paths(messages, paths_per_tree).groupBy("tree_id", "leaf").agg(F.sort_array(F.collect_list(F.struct("depth", "message_id")), asc=False)["message_id"].alias("path"))
@@ -99,7 +101,9 @@ def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
                 rows.append(format_turns([said[i] for i in path]))
             yield pd.DataFrame({"tree_id": batch["tree_id"], "leaf": batch["leaf"], "formatted": [r[0] for r in rows], "loss_spans": [r[1] for r in rows]})
 
-    return texts.join(chosen, "tree_id").select("tree_id", "leaf", "path", "messages").mapInPandas(form, "tree_id long, leaf long, formatted string, loss_spans array<array<long>>")
+    both = texts.join(chosen.withColumnRenamed("tree_id", "tree"), F.col("tree_id").eqNullSafe(F.col("tree")))
+    formed = both.select(F.col("tree_id").cast("string"), "leaf", "path", "messages").mapInPandas(form, "tree_id string, leaf long, formatted string, loss_spans array<array<long>>")
+    return formed.withColumn("tree_id", F.col("tree_id").cast("long"))  # pandas would round long ids beside a null
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -114,7 +118,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 rows.append((tree_id, len(turns), sha("".join(f"{role}\n{said}\n" for role, said in turns)), len(learned), sha(learned), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return formatted.mapInPandas(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    named = formatted.withColumn("tree_id", F.col("tree_id").cast("string"))
+    read = named.mapInPandas(digest, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return read.withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def threads(conversations: DataFrame) -> DataFrame:
