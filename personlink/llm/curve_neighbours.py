@@ -3,7 +3,8 @@
 Vectors are projected to a few dimensions in several random ways, shifted, and
 ordered along a Hilbert curve each time. Spark range-partitions all orderings into
 small blocks. A query is compared exactly with the blocks around its place in each
-ordering, and the best rows of all orderings are merged and ranked.
+ordering, and the best rows of all orderings are merged and ranked. Equal vectors are
+one point of the orderings, which carries as many of their ids as a result can hold.
 """
 
 from __future__ import annotations
@@ -62,6 +63,16 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == (common["n"] if common else 0))
 
 
+def distinct_points(rows: DataFrame, size: int) -> DataFrame:
+    """``point, embedding, ids, query``: each vector once, with its ``size`` smallest ids; ``point`` is the first."""
+    first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    ids = rows.select("embedding", "vec_id").distinct().withColumn("place", first).filter(F.col("place") <= size)
+    asked = rows.filter("query").select("embedding").distinct().withColumn("query", F.lit(True))
+    points = ids.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).join(asked, "embedding", "left")
+    # Vectors that share their first id stay apart by the hash.
+    return points.select(F.struct(F.col("ids")[0].alias("id"), F.xxhash64("embedding").alias("hash")).alias("point"), "embedding", "ids", F.coalesce("query", F.lit(False)).alias("query"))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CURVES, reach: float = REACH) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score`` (Euclidean distance).
 
@@ -69,8 +80,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CUR
     nearest counts; an empty table has an empty result.
     """
     ship_package(vectors.sparkSession)
-    rows = usable(vectors)
-    n_rows, energy = rows.agg(F.count("*"), F.avg(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
+    rows = usable(vectors).withColumn("query", is_query)
+    points = written(distinct_points(rows, k + 1), "points")
+    n_rows, energy = points.agg(F.count("*"), F.avg(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
 
     @F.pandas_udf("array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -87,30 +99,32 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CUR
 
     per_curve = max(12, math.ceil(n_rows / BLOCK_ROWS))
     steps = math.ceil(reach * per_curve)
-    placed = rows.withColumn("query", is_query).select("vec_id", "embedding", "query", F.posexplode(keys("embedding")).alias("curve", "key"))
-    ordered = placed.repartitionByRange(curves * per_curve, "curve", "key", "vec_id").withColumn("block", F.spark_partition_id())
-    blocks = written(ordered.select("block", "vec_id", "embedding", "query"), "curve-blocks")
-    asked = blocks.filter("query").select(
-        F.explode(F.sequence(F.col("block") - steps, F.col("block") + steps)).alias("block"), F.col("vec_id").alias("query_id"), "embedding"
-    )
+    placed = points.select("*", F.posexplode(keys("embedding")).alias("curve", "key"))
+    ordered = placed.repartitionByRange(curves * per_curve, "curve", "key", "point").withColumn("block", F.spark_partition_id())
+    blocks = written(ordered.select("block", "point.*", "embedding", "ids", "query"), "curve-blocks")
+    asked = blocks.filter("query").select(F.explode(F.sequence(F.col("block") - steps, F.col("block") + steps)).alias("block"), "id", "hash", "embedding")
 
     def compare(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or found.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        points, ids, out = np.stack(found["embedding"].to_numpy()), found["vec_id"].to_numpy(), []
-        for query_id, own in zip(queries["query_id"], queries["embedding"], strict=True):
-            score = np.sqrt(((points - own) ** 2).sum(1))
+            return pd.DataFrame({"id": [], "hash": [], "vec_id": [], "score": []})
+        places, out = np.stack(found["embedding"].to_numpy()), []
+        ids, owner = np.concatenate(found["ids"].to_numpy()), np.repeat(np.arange(len(found)), found["ids"].map(len))
+        for point, mark, own in zip(queries["id"], queries["hash"], queries["embedding"], strict=True):
+            score = np.sqrt(((places - own) ** 2).sum(1))[owner]
             best = np.lexsort((ids, score))
-            best = best[ids[best] != query_id]
             _, first = np.unique(ids[best], return_index=True)
-            best = best[np.sort(first)[:k]]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": score[best]}))
+            best = best[np.sort(first)[: k + 1]]  # one more, as a query is not its own neighbour
+            out.append(pd.DataFrame({"id": point, "hash": mark, "vec_id": ids[best], "score": score[best]}))
         return pd.concat(out)
 
-    found = asked.groupBy("block").cogroup(blocks.select("block", "vec_id", "embedding").groupBy("block")).applyInPandas(
-        compare, "query_id long, vec_id long, score double"
+    found = asked.groupBy("block").cogroup(blocks.select("block", "embedding", "ids").groupBy("block")).applyInPandas(
+        compare, "id long, hash long, vec_id long, score double"
     )
-    merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    best = F.row_number().over(Window.partitionBy("id", "hash").orderBy("score", "vec_id"))
+    around = found.groupBy("id", "hash", "vec_id").agg(F.min("score").alias("score")).withColumn("place", best).filter(F.col("place") <= k + 1)
+    queries = rows.filter("query").select(F.col("vec_id").alias("query_id"), "embedding").join(points.filter("query").select("point.*", "embedding"), "embedding")
+    merged = queries.select("query_id", "id", "hash").join(around, ["id", "hash"]).filter(F.col("query_id") != F.col("vec_id"))
+    merged = merged.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = merged.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

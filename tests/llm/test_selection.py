@@ -83,3 +83,13 @@ def test_neighbours_found(spark):
         hits += len({i for _, i, _ in own} & set(np.argsort(distance)[:10].tolist()))
     assert len(found) == 300 and hits >= 270
     assert nearest(vectors.limit(0), F.col("vec_id") % 100 == 0).collect() == []
+
+
+def test_smallest_ids_of_many_equal_vectors(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, [1.0] * 16 if i % 3 else draw.normal(size=16).tolist()) for i in range(3000)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    copies = [i for i in range(3000) if i % 3]
+    for query in (i for i in copies if i % 100 == 0):
+        expected = [i for i in copies[:11] if i != query][:10]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == expected
