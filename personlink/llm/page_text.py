@@ -4,7 +4,7 @@ The standard library's streaming parser turns a page into lines, one per block
 element. A line's ratio is its text length per tag; ratios are smoothed with a
 Gaussian along the page and split into two clusters, text and clutter. The
 element around the text lines is the content region, and its lines are kept
-whole, short ones too.
+whole, short ones too. An article element counts only if it holds most of that text.
 """
 
 from __future__ import annotations
@@ -142,23 +142,24 @@ def main_text(html: str) -> str:
         return ""
     sizes = np.array([len(line.text) for line in lines], "float64")
     chosen = text_lines(sizes / [line.tags for line in lines])
+    paths = [line.path for line, high in zip(lines, chosen, strict=True) if high]
+    shared = [step for step in paths[0] if all(step in path for path in paths)]
+    region = shared[-1] if shared else None
     articles: dict[tuple[str, int], float] = {}
-    for line, size, high in zip(lines, sizes, chosen, strict=True):
-        for element in line.path:
+    for path, size in zip(paths, sizes[chosen], strict=True):
+        for element in path:
             if element[0] in ("article", "main"):
-                articles[element] = articles.get(element, 0) + size * high
+                articles[element] = articles.get(element, 0) + size
                 break
-    if articles:
-        region = max(articles, key=articles.__getitem__)
-        kept = [line for line in lines if region in line.path]
+    article = max(articles, key=articles.__getitem__, default=None)
+    if article and articles[article] * 2 > sizes[chosen].sum():  # the page's own mark confirms or corrects the region
+        kept = [line for line in lines if article in line.path]
     else:
-        paths = [line.path for line, high in zip(lines, chosen, strict=True) if high]
-        shared = [step for step in paths[0] if all(step in path for path in paths)]
         first, last = np.flatnonzero(chosen)[[0, -1]]
         kept = [
             line
             for i, line in enumerate(lines)
-            if (not shared or shared[-1] in line.path) and (first <= i <= last or line.linked * 2 < len(line.text))
+            if (not region or region in line.path) and (first <= i <= last or line.linked * 2 < len(line.text))
         ]
     return "\n".join(line.text for line in kept)
 

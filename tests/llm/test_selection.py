@@ -50,6 +50,12 @@ def test_article_without_clutter():
     assert main_text("<div><ul><li><a>Menu</a></ul><p>Plain words of a page without any article element.</p></div>").endswith("element.")
 
 
+def test_teaser_article_is_not_the_page():
+    long = "<p>" + "A long paragraph of the page itself. " * 10 + "</p>"
+    page = f"<body><div>{long * 3}</div><article><a>Read</a> <a>on</a></article></body>"
+    assert main_text(page).count("of the page itself") == 30
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>x</nav>"), (4, "<p>y")], "page_id int, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "y"}
