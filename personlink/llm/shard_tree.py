@@ -88,13 +88,21 @@ def write_shards(rows: DataFrame, order: list[str], folder: str) -> None:
 
 
 def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of :func:`write_shards`, with their ``schema`` there, and ``slot``: their place in their shard, from 0 and without gaps."""
-    rows = spark.read.schema(StructType([*schema, StructField("_position", LongType())])).parquet(folder).withColumn("_task", F.shiftright("_position", 33))
-    parts = rows.groupBy("shard", "_task").agg(F.min("_position").alias("_first"), F.count("*").alias("_n"))
+    """The rows of :func:`write_shards`, with their ``schema`` there and a ``_position`` for :func:`with_slots`."""
+    return spark.read.schema(StructType([*schema, StructField("_position", LongType())])).parquet(folder)
+
+
+def with_slots(rows: DataFrame) -> DataFrame:
+    """All rows read from shards with ``slot``, their place in their shard, from 0 and without gaps.
+
+    ``rows`` may be shuffled, so leave out large columns that are not needed.
+    """
+    placed = rows.withColumn("_task", F.shiftright("_position", 33))
+    parts = placed.groupBy("shard", "_task").agg(F.min("_position").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     slot = F.col("_start") + F.col("_position") - F.col("_first")
-    return rows.join(starts, ["shard", "_task"]).withColumn("slot", slot).drop("_task", "_position", "_first", "_start")
+    return placed.join(starts, ["shard", "_task"]).withColumn("slot", slot).drop("_task", "_position", "_first", "_start")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +112,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "shards")
     write_shards(placed, ["doc_id"], folder)
     text = F.coalesce("text", F.lit(""))
-    return read_shards(spark, folder, placed.schema).select(
+    measured = read_shards(spark, folder, placed.schema).select(
         "doc_id",
         (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
-        "slot",
         F.col("shard_grown").alias("grown_shard"),
+        "_position",
     )
+    return with_slots(measured).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
