@@ -41,8 +41,9 @@ PAIR_COLUMNS = (
     "given_name", "middle_name", "surname", "sorted_key",
 )
 GROUP_KEYS = ("name_norm", "birth_date", "gender_norm")
+NAME_KEYS = ("name_norm", "gender_norm")
 COMPARED_PARTS = ("surname", "given_name", "sorted_key")
-LETTER_COLUMNS = tuple(f"{part}_{times}" for part in COMPARED_PARTS for times in ("once", "twice"))
+LETTER_COLUMNS = tuple(f"{part}_letters" for part in COMPARED_PARTS)
 
 
 def _by(by: Sequence[str]) -> list[str]:
@@ -105,41 +106,31 @@ def _token_key(token: Column, cutoff: int | None) -> Column:
 
 
 def with_letters(keys: DataFrame) -> DataFrame:
-    """Adds two 64-bit sets per compared name part: its letters, and those it repeats.
+    """Adds the letters of each compared name part as a 64-bit set; keys that have them stay as they are.
 
-    Letters fall into 64 classes by code point, so the sets may merge letters
-    but never tell equal ones apart.
+    Letters fall into 32 classes by code point. The low bits tell which classes
+    occur, the high bits which occur again. So sets may merge letters but never
+    tell equal ones apart.
     """
+    if LETTER_COLUMNS[0] in keys.columns:
+        return keys
 
-    def sets(part: str) -> Column:
-        none = F.lit(0).cast("long")
+    def add(seen: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter).bitwiseAND(31))
+        return seen.bitwiseOR(bit).bitwiseOR(F.shiftleft(seen.bitwiseAND(bit), 32))
 
-        def add(seen: Column, letter: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
-            return F.struct(
-                seen["once"].bitwiseOR(bit).alias("once"),
-                seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit)).alias("twice"),
-            )
-
-        letters = F.regexp_extract_all(part, F.lit("(?s)."), F.lit(0))
-        return F.aggregate(letters, F.struct(none.alias("once"), none.alias("twice")), add)
-
-    found = keys.withColumns({f"_{part}": sets(part) for part in COMPARED_PARTS})
-    columns = [F.col(f"_{part}")[times].alias(f"{part}_{times}") for part in COMPARED_PARTS for times in ("once", "twice")]
-    return found.select(*keys.columns, *columns)
+    none = F.lit(0).cast("long")
+    return keys.withColumns({f"{part}_letters": F.aggregate(F.split(part, ""), none, add) for part in COMPARED_PARTS})
 
 
 def ratio_bound(part: str) -> Column:
     """A ratio that neither string kernel exceeds: letters without a counterpart cannot match."""
 
     def unmatched(a: str, b: str) -> Column:
-        return sum(
-            F.bit_count(F.col(f"{a}_{part}_{times}").bitwiseAND(F.bitwise_not(f"{b}_{part}_{times}")))
-            for times in ("once", "twice")
-        )
+        return F.bit_count(F.col(f"{a}_{part}_letters").bitwiseAND(F.bitwise_not(f"{b}_{part}_letters")))
 
     s_length, t_length = F.length(f"s_{part}"), F.length(f"t_{part}")
-    common = F.least(s_length - unmatched("s", "t"), t_length - unmatched("t", "s"))
+    common = F.greatest(F.least(s_length - unmatched("s", "t"), t_length - unmatched("t", "s")), F.lit(0))
     return F.coalesce(F.ceil(200 * common / F.nullif(s_length + t_length, F.lit(0))), F.lit(100))
 
 
@@ -172,8 +163,7 @@ def candidate_pairs(
     normalised name take no part: they can never link. ``date_passes`` keeps
     only the passes on equal birthdates (True) or only the others (False).
     """
-    src = with_letters(src.where(F.col("name_norm").isNotNull()))
-    tgt = with_letters(tgt.where(F.col("name_norm").isNotNull()))
+    src, tgt = (with_letters(side.where(F.col("name_norm").isNotNull())) for side in (src, tgt))
     passes = [p for p in plan_passes(settings) if date_passes is None or p.date_equal == date_passes]
     out = [_pass_pairs(src, tgt, p, settings, by, max_pairs) for p in passes]
     if not out:
@@ -357,12 +347,21 @@ def rank_candidates(similar: DataFrame, k: int, by: Sequence[str] = ()) -> DataF
     )
 
 
-def lowest_rows(keys: DataFrame, by: Sequence[str] = (), k: int = 1) -> DataFrame:
-    """The ``k`` lowest key rows of each (name, birthdate, gender); NULLs form groups of their own."""
-    w = Window.partitionBy(*_by(by), *GROUP_KEYS).orderBy("row_no")
+def lowest_rows(keys: DataFrame, by: Sequence[str] = (), k: int = 1, shared: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """The ``k`` lowest key rows with equal ``shared`` columns; NULLs form groups of their own."""
+    w = Window.partitionBy(*_by(by), *shared).orderBy("row_no")
     return keys.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
+def representatives(keys: DataFrame, by: Sequence[str] = (), k: int = 1) -> DataFrame:
+    """The lowest rows of each (name, birthdate, gender), with letter sets.
+
+    ``_of_name`` numbers those that share a name and gender.
+    """
+    of_name = F.row_number().over(Window.partitionBy(*_by(by), *NAME_KEYS).orderBy("row_no"))
+    return with_letters(lowest_rows(keys.where(F.col("name_norm").isNotNull()), by, k)).withColumn("_of_name", of_name)
+
+
 def best_targets(
     src: DataFrame,
     tgt: DataFrame,
@@ -381,14 +380,13 @@ def best_targets(
     that way whose birthdates do agree is also met, with a higher score, among
     the pairs on equal birthdates.
     """
-    src, tgt = (side.where(F.col("name_norm").isNotNull()) for side in (src, tgt))
     no_date = F.lit(None).cast("date")
     answers = []
-    sources, targets = src, tgt
-    for dated, shared in ((True, GROUP_KEYS), (False, ("name_norm", "gender_norm"))):
+    sources, targets = materialize(representatives(src, by)), materialize(representatives(tgt, by, k))
+    for dated, shared in ((True, GROUP_KEYS), (False, NAME_KEYS)):
         if not dated:
-            sources, targets = sources.withColumn("birth_date", no_date), targets.withColumn("birth_date", no_date)
-        sources, targets = materialize(lowest_rows(sources, by)), materialize(lowest_rows(targets, by, k))
+            sources = sources.where(F.col("_of_name") == 1).withColumn("birth_date", no_date)
+            targets = targets.where(F.col("_of_name") <= k).withColumn("birth_date", no_date)
         similar = similarity_join(sources, targets, settings, by, max_pairs=max_pairs, date_passes=dated)
         best = rank_candidates(similar, k, by).drop("record_id", "candidate_rank")
         scored = sources.select(*_by(by), *shared, F.col("row_no").alias("src_row_no"))
@@ -423,13 +421,14 @@ def link(
     match_score and is_exact. Exact links score 100; other source rows take
     their best target scoring at least the threshold, or stay unlinked.
     """
-    exact = materialize(exact_link(src, tgt, by))
-    exact_rows = exact.select(
-        *_by(by), "src_row_no", "record_id", "tgt_row_no", "license_id",
+    exact = exact_link(src, tgt, by).select(*_by(by), F.col("src_row_no").alias("row_no"), "tgt_row_no", "license_id")
+    tried = materialize(src.where(F.col("name_norm").isNotNull()).join(exact, _by(by) + ["row_no"], "left"))
+    exact_rows = tried.where(F.col("tgt_row_no").isNotNull()).select(
+        *_by(by), F.col("row_no").alias("src_row_no"), F.col("id_number").alias("record_id"), "tgt_row_no", "license_id",
         F.lit(100 * settings.scale).cast("long").alias("points"),
         F.lit(100.0).alias("match_score"),
         F.lit(True).alias("is_exact"),
     )
-    rest = materialize(unlinked(src, exact, by).where(F.col("name_norm").isNotNull()))
+    rest = tried.where(F.col("tgt_row_no").isNull()).drop("tgt_row_no", "license_id")
     fuzzy = best_targets(rest, tgt, settings, by, max_pairs=max_pairs)
     return exact_rows.unionByName(fuzzy.drop("candidate_rank").withColumn("is_exact", F.lit(False)))

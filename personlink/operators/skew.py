@@ -52,9 +52,10 @@ def salted_join(
     and exactly the rows of the plain inner join.
     """
     keys = list(keys)
-    heavy = materialize(heavy_keys(left, right, keys, max_pairs))
+    heavy = heavy_keys(left, right, keys, max_pairs)
     if heavy.isEmpty():
         return left.join(right, keys)
+    heavy = materialize(heavy)
 
     def parts(side: str) -> Column:
         return F.coalesce(F.col(f"_parts_{side}"), F.lit(1).cast("long"))

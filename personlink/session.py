@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` is read from the session; a directory already set
-    on the SparkContext is used as it is. Where none is named, a new one is made.
+    A folder already set on the SparkContext is used as it is. A session on one
+    machine that names none gets a new local one; a cluster has to name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,20 +22,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors can reach")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
     return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table under the shared folder and continue from it.
 
-    This cuts the lineage of a table that several later joins reuse, so a lost
-    executor costs a re-read rather than a recomputation from the raw exports.
-    A session without a checkpoint folder gets a new local one, which suits a
-    single machine only; a cluster has to name a shared folder.
+    This cuts the lineage of a table that several later joins reuse: a lost
+    executor costs a re-read rather than a recomputation from the raw exports,
+    and each join reads only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def found(spark: SparkSession, pattern: str) -> list[str]:
