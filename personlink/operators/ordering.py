@@ -20,12 +20,8 @@ from personlink.session import materialize
 _LOCAL_BITS = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Adds ``rank_col``: the 1-based position of each row in ``order``.
-
-    ``order`` must be a total order (end it with a unique column) so that
-    ranks are deterministic.
-    """
+def _position(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+    """Adds ``rank_col``: the 1-based position of each row in ``order``, as a long."""
     positioned = materialize(
         df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     )
@@ -38,11 +34,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     local = F.col("_pos") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     return (
         with_part.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("int"))
+        .withColumn(rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
         .drop("_pos", "_part", "_offset")
     )
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Adds ``rank_col``: the 1-based position of each row in ``order``.
+
+    ``order`` must be a total order (end it with a unique column) so that
+    ranks are deterministic.
+    """
+    return _position(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
 def rank_within(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_col: str = "rank"
 ) -> DataFrame:
@@ -52,10 +57,25 @@ def rank_within(
     each group's first rank. A group holding most rows is still spread over
     many tasks. The per-group table holds one row per group.
     """
-    ranked = global_rank(df, [F.col(g) for g in group] + list(order), "_grank")
+    ranked = _position(df, [F.col(g) for g in group] + list(order), "_grank")
     starts = ranked.groupBy(*group).agg(F.min("_grank").alias("_gstart"))
     return (
         ranked.join(starts, list(group))
         .withColumn(rank_col, (F.col("_grank") - F.col("_gstart") + 1).cast("int"))
         .drop("_grank", "_gstart")
     )
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """``group`` and ``median``: the middle ``value``, or the mean of the two middle ones.
+
+    Values are sorted over all tasks, so a group may hold any number of them.
+    NULL values do not count.
+    """
+    keys = list(group)
+    known = df.where(F.col(value).isNotNull()).select(*keys, value)
+    ranked = _position(known, [F.col(c) for c in [*keys, value]], "_at")
+    sizes = ranked.groupBy(*keys).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    place = 2 * (F.col("_at") - F.col("_first")) + 1  # the middle of n values lies at n, or at n - 1 and n + 1
+    middle = ranked.join(sizes, keys).where(F.abs(place - F.col("_n")) <= 1)
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -58,14 +58,14 @@ def link_table(spark: SparkSession, data_dir: str, settings: LinkSettings = Link
     return link_run(spark, data_dir, settings).links
 
 
-def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_records(spark: SparkSession, data_dir: str, settings: LinkSettings = LinkSettings()) -> DataFrame:
     """The main job: each programme record's single best licence record.
 
     Exact matches on name, birthdate and gender come first (score 100, lowest
     licence row on ties); every other record takes its best weighted fuzzy
     match scoring at least 69, or stays unlinked.
     """
-    return link_table(spark, data_dir).select(*LINK_OUTPUT)
+    return link_table(spark, data_dir, settings).select(*LINK_OUTPUT)
 
 
 def link_records_gestalt(spark: SparkSession, data_dir: str) -> DataFrame:

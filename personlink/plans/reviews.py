@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from personlink.config import LinkSettings
 from personlink.operators import link as L
+from personlink.operators.conditional import links_under_verdicts
+from personlink.operators.ordering import exact_median
 from personlink.plans.linking import KeyTables, key_tables, link_run
 from personlink.session import materialize
 from personlink.sources import tables
@@ -68,6 +70,49 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relink_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link table under reviewers' verdicts, written: confirmed pairs hold, and the next best replaces a rejected one."""
+    keys = key_tables(spark, data_dir)
+    verdicts = latest_decisions(tables.review_decisions(spark, data_dir))
+    return materialize(links_under_verdicts(keys.src, keys.tgt, verdicts))
+
+
+def review_load(queue: DataFrame, assignments: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per reviewer: open pairs of ``queue`` held, assignments answered, and the median hours an answer took.
+
+    A pair is held by whom it was assigned to last. An assignment is answered by
+    the first later verdict of the same reviewer on the same pair: assignments
+    and verdicts are put in one timeline per pair and reviewer, where each looks ahead.
+    """
+    pair = ["record_id", "license_id"]
+    holders = assignments.groupBy(*pair).agg(F.max(F.struct("assigned_at", "assignment_id", "reviewer"))["reviewer"].alias("reviewer"))
+    n_open = queue.join(holders, pair, "left").groupBy("reviewer").agg(F.count(F.lit(1)).alias("n_open"))
+
+    given = assignments.select(*pair, "reviewer", F.col("assigned_at").alias("at"), F.lit(None).cast("timestamp").alias("answer")).distinct()
+    answers = decisions.groupBy(*pair, "reviewer", F.col("decided_at").alias("at")).agg(F.first("decided_at").alias("answer"))
+    ahead = Window.partitionBy(*pair, "reviewer").orderBy("at", F.asc_nulls_first("answer")).rowsBetween(0, Window.unboundedFollowing)
+    timeline = given.unionByName(answers).withColumn("next", F.first("answer", ignorenulls=True).over(ahead))
+    hours = (F.unix_micros("next") - F.unix_micros("at")) / 3_600_000_000
+    answered = timeline.where("answer is null and next is not null").select("reviewer", hours.alias("hours"))
+
+    reviewers = assignments.select("reviewer").union(decisions.select("reviewer")).union(n_open.select("reviewer")).distinct()
+    counts = answered.groupBy("reviewer").agg(F.count(F.lit(1)).alias("n_answered")).join(exact_median(answered, ["reviewer"], "hours"), "reviewer")
+    held = n_open.withColumnRenamed("reviewer", "holder")
+    return reviewers.join(held, F.col("reviewer").eqNullSafe(F.col("holder")), "left").join(counts, "reviewer", "left").select(
+        "reviewer",
+        F.coalesce("n_open", F.lit(0)).cast("long").alias("n_open"),
+        F.coalesce("n_answered", F.lit(0)).cast("long").alias("n_answered"),
+        F.col("median").alias("median_hours"),
+    )
+
+
+def review_load_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's share of the review queue and how fast they answer."""
+    return review_load(
+        review_queue(spark, data_dir), tables.review_assignments(spark, data_dir), tables.review_decisions(spark, data_dir)
+    )
+
+
 def _review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = tables.review_decisions(spark, data_dir).select("record_id", "license_id").distinct()
     src = tables.program_records(spark, data_dir).select(F.col("row_no").alias("src_row_no"), "record_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 PROGRAM_RECORDS = "program_records"
 LICENSE_RECORDS = "license_records"
 REVIEW_DECISIONS = "review_decisions"
+REVIEW_ASSIGNMENTS = "review_assignments"
 CSV_UPLOADS = "csv_uploads"
 PROFESSIONS = "professions"
 LINKAGE_SETS = "linkage_sets"
@@ -32,6 +33,10 @@ def review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REVIEW_DECISIONS)
 
 
+def review_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, REVIEW_ASSIGNMENTS)
+
+
 def csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CSV_UPLOADS)
 
