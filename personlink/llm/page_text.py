@@ -5,11 +5,16 @@ element. A line's ratio is its text length per tag; ratios are smoothed with a
 Gaussian along the page and split into two clusters, text and clutter. The
 element around the text lines is the content region, and its lines are kept
 whole, short ones too. An article element counts only if it holds most of that text.
+
+Menus, forms and elements with telling names are left out first, but names can
+mislead: a wrapper that says ``has-sidebar``, a form around the page or a menu
+that never ends may hold the article. An element that does is read like any other.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -27,8 +32,12 @@ BLOCKS = set(
 )
 CONTAINERS = set("article main section div td blockquote body".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never hold article text.
-CLUTTER = set("head script style nav footer aside form noscript template iframe svg canvas object button select textarea dialog menu".split())
+#: Elements whose text is not part of the page's prose, whatever they hold.
+UNREAD = set("head title script style noscript template iframe svg canvas object button select textarea".split())
+#: Elements that seldom hold article text.
+CLUTTER = set("nav footer aside form dialog menu".split())
+#: Characters in one piece of text that make it prose rather than a label.
+PROSE = 40
 #: Words in class, id and role attributes that mark clutter.
 CLUTTER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -49,12 +58,23 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    def __init__(self) -> None:
+    """Turns a page into lines without its clutter, and measures what it leaves out.
+
+    ``read`` names elements that are read although they look like clutter, by the number of their start tag.
+    """
+
+    def __init__(self, read: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.read, self.number = read, 0
         self.path: list[tuple[str, int]] = []
         self.lines = [Line(())]
-        self.seen = self.links = 0
-        self.clutter, self.depth = "", 0
+        self.links = self.shown = 0
+        self.clutter, self.depth, self.inside = "", 0, Counter()
+        self.left_out: dict[int, int] = {}
+        self.wrappers: set[int] = set()  # elements left out for their name, or forms, that hold prose
+        self.current: int | None = None
+        self.holds_title: int | None = None
+        self.titled = False
 
     def break_line(self) -> None:
         if self.lines[-1].parts:
@@ -62,34 +82,42 @@ class LineParser(HTMLParser):
         else:
             self.lines[-1].path = tuple(self.path)
 
-    def is_clutter(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def is_clutter(self, tag: str, named: dict[str, str | None]) -> bool:
         if tag in CLUTTER or (tag == "header" and not any(name in ("article", "main") for name, _ in self.path)):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        named = dict(attrs)
         names = " ".join(str(named.get(key) or "") for key in ("class", "id", "role")).lower()
-        return "hidden" in named or not CLUTTER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return not CLUTTER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+
+    def leave_out(self, tag: str, element: int | None) -> None:
+        self.clutter, self.depth, self.current, self.inside = tag, 1, element, Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.clutter in CLOSED_BY_BLOCK and tag in BLOCKS:
+        self.number += 1
+        if (self.clutter in CLOSED_BY_BLOCK and tag in BLOCKS) or (self.clutter == "head" and tag == "body"):
             self.clutter = ""
+        if not self.titled and tag in ("h1", "main", "article") and self.clutter != "header":
+            self.titled, self.holds_title = True, self.current if self.clutter else None
         if self.clutter:
             self.depth += tag == self.clutter
+            self.inside[tag] += 1
             return
         if tag in BLOCKS:
             self.break_line()
-        if tag not in VOID and self.is_clutter(tag, attrs):
-            self.clutter, self.depth = tag, 1
-            return
+        if tag not in VOID:
+            named = dict(attrs)
+            if tag in UNREAD or "hidden" in named:
+                return self.leave_out(tag, None)
+            if self.number not in self.read and self.is_clutter(tag, named):
+                return self.leave_out(tag, self.number)
         self.lines[-1].tags += 1
         if tag == "br":
             self.lines[-1].parts.append(" ")
         elif tag == "a":
             self.links = 1
         elif tag in CONTAINERS:
-            self.seen += 1
-            self.path.append((tag, self.seen))
+            self.path.append((tag, self.number))
             self.break_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,10 +126,13 @@ class LineParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.clutter:
+            ends_parent = tag != self.clutter and not self.inside[tag] and any(name == tag for name, _ in self.path)
             self.depth -= tag == self.clutter
-            if self.depth == 0:
+            self.inside[tag] -= self.inside[tag] > 0
+            if self.depth == 0 or ends_parent:
                 self.clutter = ""
-            return
+            if not ends_parent:
+                return
         if tag == "a":
             self.links = 0
         if tag in BLOCKS:
@@ -111,9 +142,38 @@ class LineParser(HTMLParser):
             self.break_line()
 
     def handle_data(self, data: str) -> None:
+        size = len(data.strip())
         if not self.clutter:
             self.lines[-1].parts.append(data)
-            self.lines[-1].linked += self.links * len(data.strip())
+            self.lines[-1].linked += self.links * size
+            self.shown += size
+        elif self.current:
+            self.left_out[self.current] = self.left_out.get(self.current, 0) + size
+            if size >= PROSE and self.clutter not in CLUTTER - {"form"}:
+                self.wrappers.add(self.current)
+
+    def misjudged(self) -> int | None:
+        """The element left out that holds most text and the page's first heading or article.
+
+        On pages without these, the wrapper that holds nine tenths of the text.
+        """
+        total = self.shown + sum(self.left_out.values())
+        for element, size in self.left_out.items():
+            if size * 2 > total and (element == self.holds_title or (size * 10 > total * 9 and element in self.wrappers)):
+                return element
+        return None
+
+
+def page_lines(html: str) -> list[Line]:
+    read: frozenset[int] = frozenset()
+    while True:
+        parser = LineParser(read)
+        parser.feed(html)
+        parser.close()
+        wrapper = parser.misjudged()
+        if wrapper is None:
+            return parser.lines
+        read |= {wrapper}
 
 
 def text_lines(ratios: np.ndarray) -> np.ndarray:
@@ -132,12 +192,10 @@ def text_lines(ratios: np.ndarray) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The content region's lines, joined by line feeds; empty if there is no text."""
-    parser = LineParser()
-    parser.feed(html)
-    parser.close()
-    for line in parser.lines:
+    lines = page_lines(html)
+    for line in lines:
         line.text = " ".join("".join(line.parts).split())
-    lines = [line for line in parser.lines if line.text]
+    lines = [line for line in lines if line.text]
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], "float64")

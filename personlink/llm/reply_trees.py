@@ -55,54 +55,81 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(re.sub(r"\\\\|\\n", lambda m: plain[m[0]], unescape(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
+def circles_opened(nodes: DataFrame, circled: DataFrame, longest: int) -> DataFrame:
+    """``nodes`` in which the smallest message of every circle of replies answers none.
+
+    ``circled`` holds ``tree_id, message_id`` of messages on circles of at most ``longest`` messages.
+    """
+    up = nodes.join(circled, ["tree_id", "message_id"], "left_semi").select("tree_id", "message_id", "parent_id", F.least("message_id", "parent_id").alias("least"))
+    stride = 1
+    while stride < longest:  # each message knows the least of the next `stride` above it
+        above = up.select("tree_id", F.col("message_id").alias("parent_id"), F.col("parent_id").alias("up"), F.col("least").alias("least_above"))
+        up = written(up.join(above, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("up").alias("parent_id"), F.least("least", "least_above").alias("least")), "circles")
+        stride *= 2
+    roots = up.filter("message_id = least").select("tree_id", "message_id", F.lit(True).alias("_root"))
+    opened = nodes.join(roots, ["tree_id", "message_id"], "left").withColumn("parent_id", F.expr("if(_root, null, parent_id)"))
+    return written(opened.select(*nodes.columns), "messages")
+
+
 def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """``tree_id, leaf, message_id, depth``: the messages on the paths to each tree's best leaves.
 
     ``messages`` has ``tree_id, message_id, parent_id, score``. Branches rank by the score of their leaf,
-    then by its ``message_id``. Messages whose parent is missing are roots. Those without ``tree_id`` are one tree.
+    then by its ``message_id``. Messages that answer themselves or a missing one are roots; where messages
+    answer each other in a circle, the one with the smallest id is. Those without ``tree_id`` are one tree.
     """
     tree = F.struct("tree_id").alias("tree_id")  # joins match a missing id inside a struct
-    nodes = written(messages.select(tree, "message_id", "parent_id", "score"), "messages")
+    parent = F.when(F.col("parent_id") != F.col("message_id"), F.col("parent_id")).alias("parent_id")
+    nodes = written(messages.select(tree, "message_id", parent, "score"), "messages")
+    paths = paths_to_leaves(nodes, paths_per_tree)
+    return paths.select("tree_id.tree_id", "leaf", "message_id", "depth")
+
+
+def paths_to_leaves(nodes: DataFrame, paths_per_tree: int) -> DataFrame:
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("score"), F.desc("message_id")))
     leaves = nodes.join(parents, ["tree_id", "message_id"], "left_anti").withColumn("branch", rank).filter(F.col("branch") <= paths_per_tree)
     known = nodes.select("tree_id", "message_id")
     jumps = nodes.select("tree_id", "message_id", "parent_id").join(known.withColumnRenamed("message_id", "parent_id"), ["tree_id", "parent_id"])
+    jumps = written(jumps.select("tree_id", "message_id", "parent_id"), "jumps")
     paths = leaves.select("tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("depth"))
-    stride = 1
-    while True:  # paths hold the last `stride` messages before each leaf; jumps lead `stride` messages up
+    stride, largest = 1, None
+    while not jumps.isEmpty():  # paths hold the last `stride` messages before each leaf; jumps lead `stride` messages up
+        if stride >= 16 and largest is None:
+            largest = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0]
+        if largest and stride > largest:  # no tree is that deep
+            circled = jumps.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
+            return paths_to_leaves(circles_opened(nodes, circled, largest), paths_per_tree)
         hop = jumps.select("tree_id", "message_id", F.col("parent_id").alias("up"))
         longer = paths.join(hop, ["tree_id", "message_id"]).select("tree_id", "leaf", F.col("up").alias("message_id"), (F.col("depth") + stride).alias("depth"))
-        longer = written(longer, "paths")
-        if longer.isEmpty():
-            return paths.select("tree_id.tree_id", "leaf", "message_id", "depth")
-        paths = paths.unionByName(longer)
+        paths = paths.unionByName(written(longer, "paths"))
         above = hop.select("tree_id", F.col("message_id").alias("parent_id"), F.col("up"))
         jumps = written(jumps.join(above, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("up").alias("parent_id")), "jumps")
         stride *= 2
+    return paths
 
 
 def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """``tree_id, leaf, formatted, loss_spans`` for the best paths of every reply tree.
 
     ``messages`` has ``tree_id, message_id, parent_id, score, role, text``, ids unique within a tree. Null
-    roles and texts are empty. Messages without ``tree_id`` are one tree, whose ``tree_id`` is null. Trees are
-    independent and a conversation is one row, so its size bounds memory.
+    roles and texts are empty. Messages without ``tree_id`` are one tree, whose ``tree_id`` is null. Only the messages
+    on a chosen path are brought together: a conversation is one row, so its size bounds memory.
     """
     ship_package(messages.sparkSession)
-    chosen = best_paths(messages, paths_per_tree).groupBy("tree_id", "leaf").agg(F.sort_array(F.collect_list(F.struct("depth", "message_id")), asc=False)["message_id"].alias("path"))
-    texts = messages.groupBy("tree_id").agg(F.collect_list(F.struct("message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))).alias("messages"))
+    role, text = (F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
+    tree = F.struct("tree_id").alias("tree_id")
+    chosen = best_paths(messages, paths_per_tree).select(tree, "leaf", "message_id", "depth")
+    said = messages.select(tree, "message_id", role, text).join(chosen, ["tree_id", "message_id"])
+    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text")), asc=False).alias("turns")
 
     def form(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for path, found in zip(batch["path"], batch["messages"], strict=True):
-                said = {m["message_id"]: (m["role"], m["text"]) for m in found}
-                rows.append(format_turns([said[i] for i in path]))
+            rows = [format_turns([(turn["role"], turn["text"]) for turn in turns]) for turns in batch["turns"]]
             yield pd.DataFrame({"tree_id": batch["tree_id"], "leaf": batch["leaf"], "formatted": [r[0] for r in rows], "loss_spans": [r[1] for r in rows]})
 
-    both = texts.join(chosen.withColumnRenamed("tree_id", "tree"), F.col("tree_id").eqNullSafe(F.col("tree")))
-    formed = both.select(F.col("tree_id").cast("string"), "leaf", "path", "messages").mapInPandas(form, "tree_id string, leaf long, formatted string, loss_spans array<array<long>>")
+    paths = said.groupBy("tree_id", "leaf").agg(turns).select(F.col("tree_id.tree_id").cast("string").alias("tree_id"), "leaf", "turns")
+    formed = paths.mapInPandas(form, "tree_id string, leaf long, formatted string, loss_spans array<array<long>>")
     return formed.withColumn("tree_id", F.col("tree_id").cast("long"))  # pandas would round long ids beside a null
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from personlink.llm.curve_neighbours import nearest
@@ -50,6 +51,34 @@ def test_article_without_clutter():
     assert main_text("<div><ul><li><a>Menu</a></ul><p>Plain words of a page without any article element.</p></div>").endswith("element.")
 
 
+ARTICLE = "<article><h1>Title</h1><p>" + "A sentence of the article. " * 20 + "</p><p>The end.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="page has-sidebar">{}<div class="sidebar">Popular now</div></div>',
+        '<div class="post comments-open">{}</div>',
+        '<form action="/"><input name="state">{}<button>Send</button></form>',
+        "<nav><ul><li><a>Home</a><li><a>News</a></ul>{}",
+        "<div><nav><a>Home</a></div>{}",
+        '<div class="no-ads"><div class="with-menu">{}</div></div>',
+        '{}<section id="comments"><article><p>' + "A long comment by a reader. " * 90 + "</p></article></section>",
+        "<header><h1>The site</h1></header>{}<footer>Imprint</footer>",
+    ],
+)
+def test_wrappers_with_misleading_names_keep_the_article(page):
+    text = ("A sentence of the article. " * 20).strip()
+    assert main_text("<head><title>Site</title><body>" + page.format(ARTICLE)) == f"Title\n{text}\nThe end."
+
+
+def test_wrapper_on_a_page_without_headings():
+    prose = "A page of plain words without any heading, in a form that covers it all."
+    assert main_text(f"<form><p>{prose}</p></form>") == prose
+    assert main_text(f"<footer><p>{prose}</p></footer>") == ""
+    assert main_text("<div class=advert>Buy now</div>") == ""
+
+
 def test_teaser_article_is_not_the_page():
     long = "<p>" + "A long paragraph of the page itself. " * 10 + "</p>"
     page = f"<body><div>{long * 3}</div><article><a>Read</a> <a>on</a></article></body>"
