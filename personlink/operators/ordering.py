@@ -20,7 +20,7 @@ from personlink.session import materialize
 _LOCAL_BITS = 33
 
 
-def _position(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+def position(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Adds ``rank_col``: the 1-based position of each row in ``order``, as a long."""
     positioned = materialize(
         df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
@@ -45,7 +45,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     ``order`` must be a total order (end it with a unique column) so that
     ranks are deterministic.
     """
-    return _position(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
+    return position(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def rank_within(
@@ -57,7 +57,7 @@ def rank_within(
     each group's first rank. A group holding most rows is still spread over
     many tasks. The per-group table holds one row per group.
     """
-    ranked = _position(df, [F.col(g) for g in group] + list(order), "_grank")
+    ranked = position(df, [F.col(g) for g in group] + list(order), "_grank")
     starts = ranked.groupBy(*group).agg(F.min("_grank").alias("_gstart"))
     return (
         ranked.join(starts, list(group))
@@ -74,7 +74,7 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """
     keys = list(group)
     known = df.where(F.col(value).isNotNull()).select(*keys, value)
-    ranked = _position(known, [F.col(c) for c in [*keys, value]], "_at")
+    ranked = position(known, [F.col(c) for c in [*keys, value]], "_at")
     sizes = ranked.groupBy(*keys).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     place = 2 * (F.col("_at") - F.col("_first")) + 1  # the middle of n values lies at n, or at n - 1 and n + 1
     middle = ranked.join(sizes, keys).where(F.abs(place - F.col("_n")) <= 1)
