@@ -21,7 +21,6 @@ pairs; the Arrow UDF receives whole batches, never single rows.
 from __future__ import annotations
 
 import sys
-from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -183,16 +182,50 @@ def _pair_codes(a: pa.Array, b: pa.Array):
     return flat, sa, la, sb + fa.size, lb, na | nb
 
 
-def gestalt_lengths(a: list[str], b: list[str]) -> np.ndarray:
-    """Ratcliff-Obershelp matched length of each pair, ``a`` taken as the first string."""
-    out = np.zeros(len(a), dtype=np.int64)
-    for i, (x, y) in enumerate(zip(a, b)):
-        if x == y:
-            out[i] = len(x)
-        elif x and y:
-            sm = SequenceMatcher(None, x, y, autojunk=False)
-            out[i] = sum(block.size for block in sm.get_matching_blocks())
-    return out
+def _longest_blocks(flat, sa, la, sb, lb) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length and both offsets of each pair's longest common block, the first one in ``a``, then in ``b``."""
+    n, wb = sa.size, int(lb.max())
+    A, B = _gather(flat, sa, la, int(la.max()), _PAD_A), _gather(flat, sb, lb, wb, _PAD_B)
+    size, end_a, end_b = (np.zeros(n, dtype=np.int64) for _ in range(3))
+    run = np.zeros((n, wb + 1), dtype=np.int32)  # run[r, j + 1]: how long the block is that ends here in both
+    for i in range(A.shape[1]):
+        run[:, 1:] = np.where(A[:, i, None] == B[:, :wb], run[:, :-1] + 1, 0)
+        last = run.argmax(axis=1)
+        longest = run[np.arange(n), last]
+        better = longest > size
+        size[better], end_a[better], end_b[better] = longest[better], i + 1, last[better]
+    return size, end_a - size, end_b - size
+
+
+def _gestalt_flat(flat, sa, la, sb, lb) -> np.ndarray:
+    """Ratcliff-Obershelp matched length of each pair of code-point slices of ``flat``.
+
+    All pairs advance together: the longest common blocks of all open stretches are found at
+    once, and what lies before and after them is open next.
+    """
+    out = np.zeros(sa.size, dtype=np.int64)
+    pair = np.arange(sa.size)
+    while True:
+        some = (la > 0) & (lb > 0)
+        pair, sa, la, sb, lb = (x[some] for x in (pair, sa, la, sb, lb))
+        if not pair.size:
+            return out
+        order = np.argsort(np.maximum(la, lb), kind="stable")  # one long name must not widen every row
+        pair, sa, la, sb, lb = (x[order] for x in (pair, sa, la, sb, lb))
+        found, start = [], 0
+        while start < pair.size:
+            widths = np.maximum(la[start:], lb[start:])
+            stop = start + max(1, int(np.searchsorted(widths * np.arange(1, widths.size + 1), _CHUNK_CELLS // 4, "right")))
+            stop = min(stop, start + max(1, int(np.searchsorted(widths, 2 * widths[0] + 8, "right"))))
+            found.append(_longest_blocks(flat, *(x[start:stop] for x in (sa, la, sb, lb))))
+            start = stop
+        size, at_a, at_b = (np.concatenate(parts) for parts in zip(*found))
+        np.add.at(out, pair, size)
+        after_a, after_b, matched = at_a + size, at_b + size, size > 0
+        pair, sa, la, sb, lb = (
+            np.concatenate([before[matched], after[matched]])
+            for before, after in ((pair, pair), (sa, sa + after_a), (at_a, la - after_a), (sb, sb + after_b), (at_b, lb - after_b))
+        )
 
 
 def _finish(m: np.ndarray, la: np.ndarray, lb: np.ndarray) -> np.ndarray:
@@ -209,12 +242,8 @@ def ratio_arrow(a: pa.Array, b: pa.Array, kernel: str = "indel") -> pa.Array:
     if kernel not in KERNELS:
         raise ValueError(f"unknown string kernel {kernel!r}; expected one of {KERNELS}")
     flat, sa, la, sb, lb, nulls = _pair_codes(a, b)
-    if kernel == "indel":
-        m = _lcs_flat(flat, sa, la, sb, lb)
-    else:
-        xs = [x or "" for x in a.to_pylist()]
-        ys = [y or "" for y in b.to_pylist()]
-        m = gestalt_lengths(xs, ys)
+    matched = _lcs_flat if kernel == "indel" else _gestalt_flat
+    m = matched(flat, sa, la, sb, lb)
     values = _finish(m, la, lb)
     return pa.array(values, type=pa.int32(), mask=nulls)
 
