@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from personlink.config import LinkSettings
 from personlink.operators import link as L
 from personlink.operators.standardize import standardize_sources, standardize_targets
-from personlink.session import materialize
+from personlink.session import materialize, publish
 from personlink.sources import tables
 
 LINK_OUTPUT = ("src_row_no", "record_id", "tgt_row_no", "license_id", "match_score")
@@ -63,14 +63,16 @@ def link_records(spark: SparkSession, data_dir: str, settings: LinkSettings = Li
 
     Exact matches on name, birthdate and gender come first (score 100, lowest
     licence row on ties); every other record takes its best weighted fuzzy
-    match scoring at least 69, or stays unlinked.
+    match scoring at least 69, or stays unlinked. The link table is published as
+    ``links``.
     """
-    return link_table(spark, data_dir, settings).select(*LINK_OUTPUT)
+    return publish(link_table(spark, data_dir, settings).select(*LINK_OUTPUT), data_dir, "links")
 
 
 def link_records_gestalt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the block-matching (Ratcliff-Obershelp) string kernel."""
-    return link_table(spark, data_dir, LinkSettings(kernel="gestalt")).select(*LINK_OUTPUT)
+    links = link_table(spark, data_dir, LinkSettings(kernel="gestalt"))
+    return publish(links.select(*LINK_OUTPUT), data_dir, "links_gestalt")
 
 
 def exact_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from personlink.functions import names
 from personlink.functions.dates import date_layout, standardize_date
 from personlink.functions.gender import normalize_gender as gender_expr
 from personlink.operators.standardize import standardize_people as people_keys
-from personlink.session import materialize
+from personlink.session import publish
 from personlink.sources import tables
 
 _SIDE_COLUMNS = ("row_no", "individual_name", "individual_birthdate", "individual_gender", "profession")
@@ -61,9 +61,9 @@ def split_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match keys of both sides in one table, written once and read back."""
+    """Match keys of both sides in one published table."""
     keys = people_keys(tables.program_records(spark, data_dir), tables.license_records(spark, data_dir))
-    return materialize(keys)
+    return publish(keys, data_dir, "match_keys")
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:

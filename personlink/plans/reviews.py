@@ -16,7 +16,7 @@ from personlink.operators import link as L
 from personlink.operators.conditional import links_under_verdicts
 from personlink.operators.ordering import exact_median
 from personlink.plans.linking import KeyTables, key_tables, link_run
-from personlink.session import materialize
+from personlink.session import materialize, publish
 from personlink.sources import tables
 
 FIRM = ("match", "non-match")
@@ -65,16 +65,15 @@ def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed = links.join(latest, ["record_id", "license_id"], "left").where(
         F.col("decision").isNull() | (F.col("decision") != "non-match")
     )
-    return materialize(
-        reviewed.select("src_row_no", "record_id", "tgt_row_no", "license_id", "match_score", "decision")
-    )
+    columns = ("src_row_no", "record_id", "tgt_row_no", "license_id", "match_score", "decision")
+    return publish(reviewed.select(*columns), data_dir, "reviewed_links")
 
 
 def relink_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table under reviewers' verdicts, written: confirmed pairs hold, and the next best replaces a rejected one."""
     keys = key_tables(spark, data_dir)
     verdicts = latest_decisions(tables.review_decisions(spark, data_dir))
-    return materialize(links_under_verdicts(keys.src, keys.tgt, verdicts))
+    return publish(links_under_verdicts(keys.src, keys.tgt, verdicts), data_dir, "links_after_review")
 
 
 def review_load(queue: DataFrame, assignments: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,24 @@ def state_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{base.rstrip('/')}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def publish(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as the new version of the table ``name`` and continue from it.
+
+    Other jobs read it with :func:`published`. Earlier versions stay as they
+    are, so nobody loses a table while reading it.
+    """
+    spark = df.sparkSession
+    path = f"{state_folder(spark, data_dir)}/{name}/version={time.time_ns():020d}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The latest complete version of a table that a job over ``data_dir`` has published."""
+    complete = found(spark, f"{state_folder(spark, data_dir)}/{name}/version=*/_SUCCESS")
+    return spark.read.parquet(max(complete).removesuffix("/_SUCCESS")) if complete else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a narrow scan at least the cluster's default parallelism.
 

@@ -12,6 +12,7 @@ SCHEMAS = {
     "profession string, license_status string, issued_on date, expires_on date, jurisdiction string, updated_at timestamp, remarks string",
     "review_decisions": "decision_id long, record_id string, license_id string, reviewer string, decision string, decided_at timestamp, comment string",
     "review_assignments": "assignment_id long, record_id string, license_id string, reviewer string, assigned_at timestamp",
+    "professions": "profession_code string, profession_name string, board_name string",
     "linkage_sets": "set_id long, source_profession string, target_profession string, output_name string",
 }
 DEFAULTS = {
