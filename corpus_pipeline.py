@@ -16,9 +16,14 @@ from personlink.llm.target_likeness import judge_quality, trusted_sample
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the plain rules and read like those labelled good."""
+    """Documents that pass the plain rules and read like those labelled good.
+
+    Those without text go; a table without labels is judged by the plain rules alone.
+    """
     judged = judge_quality(docs, trusted_sample(read_table(spark, data_dir, "labels")))
-    return judged.filter("kept").select(*docs.columns)
+    # A plain filter would move below the measures and repeat them for each use. It cannot pass the row number.
+    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.filter("kept and _row >= 0").select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
