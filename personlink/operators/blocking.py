@@ -18,12 +18,17 @@ Pairs are then found with equi-joins only:
 
 Every pair that can reach the threshold is in exactly one pass, for either
 string kernel, because the gestalt ratio never exceeds the LCS ratio.
+
+Most pairs of unequal names get no middle-name points at all: neither has a
+middle name, or only one has and its initial fits nothing. Such pairs can
+afford far less difference elsewhere, often none, so :func:`by_middle_name`
+searches them apart from the pairs whose middle names may score.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -31,6 +36,7 @@ from personlink.config import LinkSettings
 
 SURNAME_WEIGHT = 4
 GIVEN_WEIGHT = 3
+MIDDLE_POINTS = 100
 _MAX_TOKEN = 10_000
 
 
@@ -76,7 +82,9 @@ class Pass:
     and equal). ``method``: 'keys' joins on the token keys; 'prefix' joins on
     the rarest characters of the surname (see :mod:`.prefix`), for budgets too
     large for token keys; ``min_surname_ratio`` is then the surname ratio every
-    qualifying pair reaches.
+    qualifying pair reaches. 'name' joins on the whole name. ``need`` is the name
+    score times ten that the pass asks for. ``middle``: 'any', 'scored' (pairs
+    whose middle names may score) or 'lost' (pairs whose middle names cannot).
     """
 
     date_equal: bool
@@ -85,6 +93,8 @@ class Pass:
     method: str = "keys"
     min_surname_ratio: int = 0
     min_given_ratio: int = 0
+    need: int = 0
+    middle: str = "any"
 
     @property
     def gender_equal(self) -> bool:
@@ -146,16 +156,25 @@ WEAK_GIVEN_CUTOFF = 5
 
 def _pass(date: int, gender: str, need: int) -> Pass:
     keys = _keys(need)
-    candidate = Pass(bool(date), gender, keys)
+    candidate = Pass(bool(date), gender, keys, need=need)
     weak = keys.given_cutoff is not None and keys.given_cutoff < WEAK_GIVEN_CUTOFF
     if gender == "equal" and not date and (candidate.is_broad or weak):
         return Pass(
             bool(date), gender, keys, "prefix",
-            _min_ratio(need, SURNAME_WEIGHT), _min_ratio(need, GIVEN_WEIGHT),
+            _min_ratio(need, SURNAME_WEIGHT), _min_ratio(need, GIVEN_WEIGHT), need,
         )
     return candidate
 
 
+def by_middle_name(p: Pass) -> list[Pass]:
+    """A pass on equal gender alone as two disjoint ones, by whether middle names may score."""
+    if p.date_equal or not p.gender_equal:
+        return [p]
+    need = p.need + MIDDLE_POINTS
+    lost = _pass(0, p.gender, need) if need <= 1000 else replace(p, method="name")
+    return [replace(p, middle="scored"), replace(lost, middle="lost")]
+
+
 def plan_passes(settings: LinkSettings) -> list[Pass]:
     """The passes that together hold every pair able to reach the threshold."""
     if any(w < 0 for w in settings.integer_weights):

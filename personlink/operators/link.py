@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from personlink.config import LinkSettings
 from personlink.functions.similarity import string_ratio
-from personlink.operators.blocking import plan_passes
+from personlink.operators.blocking import by_middle_name, plan_passes
 from personlink.operators.prefix import element_frequencies, prefix_keys
 from personlink.operators.skew import PAIRS_PER_TASK, salted_join
 from personlink.session import materialize
@@ -164,7 +164,12 @@ def candidate_pairs(
     only the passes on equal birthdates (True) or only the others (False).
     """
     src, tgt = (with_letters(side.where(F.col("name_norm").isNotNull())) for side in (src, tgt))
-    passes = [p for p in plan_passes(settings) if date_passes is None or p.date_equal == date_passes]
+    passes = [
+        part
+        for p in plan_passes(settings)
+        if date_passes is None or p.date_equal == date_passes
+        for part in by_middle_name(p)
+    ]
     out = [_pass_pairs(src, tgt, p, settings, by, max_pairs) for p in passes]
     if not out:
         # Nothing can reach the threshold: an empty pair table of the same shape.
@@ -174,6 +179,17 @@ def candidate_pairs(
     return reduce(DataFrame.unionByName, out)
 
 
+def _middle_keys(own: str, other: str) -> Column:
+    """Keys that two names share, exactly one, if their middle names may score.
+
+    That takes two middle names, or one whose initial is that of the other's
+    given name. ``own`` marks the side that holds the middle name.
+    """
+    return F.when(
+        F.col("middle_name").isNotNull(), F.array(F.lit("both"), F.concat(F.lit(own), F.substring("middle_name", 1, 1)))
+    ).otherwise(F.array(F.concat(F.lit(other), F.substring("given_name", 1, 1))))
+
+
 def _pass_pairs(
     src: DataFrame, tgt: DataFrame, p, settings: LinkSettings, by: Sequence[str], max_pairs: int
 ) -> DataFrame:
@@ -186,25 +202,32 @@ def _pass_pairs(
     prefix = p.method == "prefix"
     if prefix:
         s_cut, g_cut = p.keys.surname_cutoff, p.keys.given_cutoff
-        s_freq = element_frequencies([src, tgt], s_cut, "surname")
-        g_freq = element_frequencies([src, tgt], g_cut, "given_name")
+        s_freq = materialize(element_frequencies([src, tgt], s_cut, "surname"))
+        g_freq = materialize(element_frequencies([src, tgt], g_cut, "given_name"))
 
         def with_prefixes(df: DataFrame) -> DataFrame:
             ids = _by(by) + ["row_no"]
             sur = prefix_keys(df, ids, s_cut, p.min_surname_ratio, s_freq, "surname", "prefix")
             giv = prefix_keys(df, ids, g_cut, p.min_given_ratio, g_freq, "given_name", "gprefix")
-            return df.join(sur, ids).join(giv, ids)
+            return materialize(df.join(sur, ids).join(giv, ids))
 
         src, tgt = with_prefixes(src), with_prefixes(tgt)
         pair_key = F.explode(
             F.flatten(F.transform("prefix", lambda e: F.transform("gprefix", lambda g: F.concat(e, F.lit("|"), g))))
         )
         keys.append(("_k_element", pair_key))
+    elif p.method == "name":
+        src, tgt = (rows.where(F.col("middle_name").isNull()) for rows in (src, tgt))
+        keys.append(("_k_name", F.col("name_norm")))
     else:
         if p.keys.uses_given:
             keys.append(("_k_given", _token_key(F.col("given_name"), p.keys.given_cutoff)))
         if p.keys.uses_surname:
             keys.append(("_k_surname", _token_key(F.col("surname"), p.keys.surname_cutoff)))
+    if p.middle == "scored":
+        src = src.withColumn("_middle", F.explode(_middle_keys("s ", "t ")))
+        tgt = tgt.withColumn("_middle", F.explode(_middle_keys("t ", "s ")))
+        keys.append(("_k_middle", F.col("_middle")))
     key_names = [k for k, _ in keys]
     extra = ["prefix", "gprefix"] if prefix else []
 
@@ -221,16 +244,19 @@ def _pass_pairs(
         pairs = salted_join(left, right, shared, "s_row_no", "t_row_no", max_pairs=max_pairs)
     else:
         pairs = left.join(right)  # no key at all: only settings that opt in to broad blocking get here
-    pairs = pairs.where(can_qualify(settings)).drop(*[tag + c for tag in ("s_", "t_") for c in LETTER_COLUMNS])
+    wanted = can_qualify(settings)
     if prefix:
         first = F.concat(
             F.element_at(F.array_intersect("s_prefix", "t_prefix"), 1),
             F.lit("|"),
             F.element_at(F.array_intersect("s_gprefix", "t_gprefix"), 1),
         )
-        pairs = pairs.where(F.col("_k_element") == first)
-        pairs = pairs.drop("s_prefix", "t_prefix", "s_gprefix", "t_gprefix")
-    pairs = pairs.drop(*key_names)
+        # Filters may run in any order; this keeps the arrays of hopeless pairs from being compared.
+        wanted = F.when(wanted, F.col("_k_element") == first).otherwise(False)
+    pairs = pairs.where(wanted).drop(*key_names, *[tag + c for tag in ("s_", "t_") for c in [*LETTER_COLUMNS, *extra]])
+    if p.middle == "lost":
+        middles = [F.col(c) for c in ("s_given_name", "s_middle_name", "t_given_name", "t_middle_name")]
+        pairs = pairs.where(middle_score(*middles, F.lit(100)) == 0)
     if not p.date_equal:
         pairs = pairs.where(~F.coalesce(F.col("s_birth_date") == F.col("t_birth_date"), F.lit(False)))
     if p.gender == "differ":

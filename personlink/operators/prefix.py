@@ -9,7 +9,9 @@ the prefix-filtering lemma, two multisets with that overlap share an element
 among their first ``len - alpha + 1`` elements under any common global order.
 The order used is rarest element first (counted over both sides), which keeps
 the join blocks small. A multiset element is a character with its occurrence
-number, so repeated letters count separately.
+number, so repeated letters count separately. Where the bound is high, the
+same argument holds for the first two shared elements, within the first
+``len - alpha + 2``: rows then join on pairs of elements, which few names share.
 
 Surnames shorter than the pass's token cut-off cannot differ at all, so they
 join on the whole surname instead. The same holds for given names, and a pair
@@ -27,6 +29,9 @@ from pyspark.sql import functions as F
 
 _SEP = "\u0001"
 
+# From this ratio on, few enough elements come first to join on every pair of them.
+PAIRED_FROM = 75
+
 
 def overlap_needed(length: Column, min_ratio: int) -> Column:
     """Lower bound on the character overlap of a surname of ``length`` with any qualifying partner."""
@@ -37,13 +42,15 @@ def overlap_needed(length: Column, min_ratio: int) -> Column:
 
 def elements(surname: Column) -> Column:
     """The surname as a multiset: each character tagged with its occurrence number."""
-    chars = F.regexp_extract_all(surname, F.lit("(?s)."), F.lit(0))
-    return F.transform(
-        chars,
-        lambda c, i: F.concat(
-            c, F.lit(_SEP), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")
-        ),
-    )
+
+    def numbered(chars: Column) -> Column:
+        def number(c: Column, i: Column) -> Column:
+            return F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c))
+
+        return F.transform(chars, lambda c, i: F.concat(c, F.lit(_SEP), number(c, i).cast("string")))
+
+    # Inside the outer function the characters are a variable; a plain column would be split again for each of them.
+    return F.element_at(F.transform(F.array(F.split(surname, "")), numbered), 1)
 
 
 def prefix_keys(
@@ -71,14 +78,16 @@ def prefix_keys(
     grouped = ranked.groupBy(*ids, "_len", "_alpha").agg(
         F.array_sort(F.collect_list(F.struct("n", "element"))).alias("_sorted")
     )
-    long = grouped.select(
-        *ids,
-        F.transform(
-            F.slice("_sorted", 1, F.greatest(F.col("_len") - F.col("_alpha") + 1, F.lit(1))),
-            lambda x: x["element"],
-        ).alias(out),
-    )
-    return short.unionByName(long)
+    together = 2 if min_ratio >= PAIRED_FROM else 1
+    first = F.slice("_sorted", 1, F.greatest(F.col("_len") - F.col("_alpha") + together, F.lit(1)))
+    long = grouped.select(*ids, "_alpha", F.transform(first, lambda x: x["element"]).alias(out))
+    if together == 2:
+        paired = F.flatten(
+            F.transform(out, lambda x, i: F.transform(F.slice(out, i + 2, F.size(out)), lambda y: F.concat(x, y)))
+        )
+        # Names so short that a single shared element may do also join on single ones.
+        long = long.withColumn(out, F.when(F.col("_alpha") < 2, F.concat(paired, out)).otherwise(paired))
+    return short.unionByName(long.drop("_alpha"))
 
 
 def element_frequencies(sides: Sequence[DataFrame], cutoff: int | None, token: str = "surname") -> DataFrame:

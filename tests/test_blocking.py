@@ -94,3 +94,29 @@ def test_low_threshold_prefix_blocking_is_lossless(spark, sf0001):
         F.col("s_row_no").alias("src_row_no"), F.col("t_row_no").alias("tgt_row_no"), "points"
     )
     assert _pairs(blocked) == _pairs(scored)
+
+
+def test_middle_names_split_pairs_without_loss(spark):
+    """Names made up for the test: every mix of missing, fitting and other middle names, and a few letters off."""
+    from personlink.operators.standardize import standardize
+
+    firsts, middles = ["Ada", "Adah", "Bo"], ["", "Ann", "Anna", "B", "Bo"]
+    lasts = ["Stonebridge", "Stonebrige", "Stone", "Li", "Lin", "O"]
+    names = [" ".join(filter(None, (f, m, s))) for f in firsts for m in middles for s in lasts]
+    rows = [(i, str(i), None, n, None, "f") for i, n in enumerate(names)]
+    people = spark.createDataFrame(
+        rows,
+        "row_no long, id string, profession string, individual_name string, "
+        "individual_birthdate string, individual_gender string",
+    )
+    keys = standardize(people, "id")
+    s, t = (keys.select(*[F.col(c).alias(tag + c) for c in L.PAIR_COLUMNS]) for tag in ("s_", "t_"))
+    everything = s.withColumn("_one", F.lit(1)).join(t.withColumn("_one", F.lit(1)), "_one")
+    for threshold in (60, 64, 69):
+        settings = LinkSettings(threshold=threshold)
+        found = L.similarity_join(keys, keys, settings)
+        scored = L.score_pairs(everything, settings).where(F.col("points") >= settings.threshold_points)
+        expected = _pairs(scored.select(F.col("s_row_no").alias("src_row_no"), F.col("t_row_no").alias("tgt_row_no"), "points"))
+        assert len(expected) > len(names)
+        assert _pairs(found) == expected
+        assert found.count() == len(expected)
