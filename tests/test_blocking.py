@@ -120,3 +120,11 @@ def test_middle_names_split_pairs_without_loss(spark):
         assert len(expected) > len(names)
         assert _pairs(found) == expected
         assert found.count() == len(expected)
+
+
+def test_rows_with_many_keys_are_never_sent_whole_to_every_executor(spark, sf0001):
+    keys = linking.key_tables(spark, sf0001)
+    pairs = L.candidate_pairs(keys.src, keys.tgt, LinkSettings(threshold=60), date_passes=False)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_k_element" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
