@@ -46,6 +46,14 @@ def test_blocked_similarity_equals_unblocked(spark, odd_dir):
     assert _pairs(blocked) == expected
 
 
+def test_table_paired_with_itself_meets_each_pair_once(spark, odd_dir):
+    people = linking.key_tables(spark, odd_dir).tgt
+    both_ways = {(r["s_row_no"], r["t_row_no"]) for r in L.candidate_pairs(people, people).collect()}
+    once = [(r["s_row_no"], r["t_row_no"]) for r in L.candidate_pairs(people, people, ascending=True).collect()]
+    assert once
+    assert sorted(once) == sorted(pair for pair in both_ways if pair[0] < pair[1])
+
+
 def test_hot_key_splitting_keeps_links(spark, odd_dir):
     keys = linking.key_tables(spark, odd_dir)
     plain = {tuple(r) for r in L.link(keys.src, keys.tgt).select("src_row_no", "tgt_row_no", "points").collect()}
