@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from personlink.config import LinkSettings
 from personlink.operators import link as L
 from personlink.operators.blocking import plan_passes, token_cutoff
+from personlink.operators.standardize import standardize
 from personlink.plans import linking
 
 
@@ -64,6 +65,21 @@ def test_hot_key_splitting_keeps_links(spark, odd_dir):
     assert plain == split
 
 
+def test_few_pairs_are_left_where_only_the_best_count(spark):
+    """All names are made up of a few syllables and share one birthdate, so that nearly all pairs qualify."""
+    names = [f"{a}{b} {c}{d}" for a in ("bre", "ka", "mi") for b in ("nor", "lo") for c in ("sel", "ta") for d in ("vik", "ren", "mo")]
+    people = [(n, str(n), name, "1990-01-02", "fm"[n % 2], "RN") for n, name in enumerate([*names, "ka", "mi t. talo", "kalo m. selmo"])]
+    columns = ["row_no", "id_number", "individual_name", "individual_birthdate", "individual_gender", "profession"]
+    table = spark.createDataFrame(people, columns)
+    src = standardize(table.withColumn("individual_name", F.regexp_replace("individual_name", "e|mo", "u")), "id_number")
+    tgt = standardize(table, "id_number")
+    for k, kernel in ((1, "indel"), (3, "indel"), (1, "gestalt")):
+        settings = LinkSettings(kernel=kernel)
+        everything, few = L.similarity_join(src, tgt, settings), L.similarity_join(src, tgt, settings, best=k)
+        assert _pairs(L.rank_candidates(few, k)) == _pairs(L.rank_candidates(everything, k))
+    assert 2 * L.candidate_pairs(src, tgt, best=1).count() < L.candidate_pairs(src, tgt).count()
+
+
 def test_no_cartesian_product_in_plan(spark, sf0001):
     keys = linking.key_tables(spark, sf0001)
     plan = L.link(keys.src, keys.tgt)._jdf.queryExecution().executedPlan().toString()
