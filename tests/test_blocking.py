@@ -152,3 +152,29 @@ def test_rows_with_many_keys_are_never_sent_whole_to_every_executor(spark, sf000
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_k_element" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def _people(spark, rows):
+    columns = "row_no long, id_number string, individual_name string, individual_birthdate string, individual_gender string, profession string"
+    return standardize(spark.createDataFrame([(n, str(n), *row, "f", "RN") for n, row in enumerate(rows)], columns), "id_number")
+
+
+def test_best_targets_on_long_names_are_those_of_all_pairs(spark):
+    """Names made up for the test: long parts with a letter off, and namesakes on many birthdates."""
+    firsts, lasts = ["christopher", "christophe", "ada", "bartholomew"], ["featherstonehaugh", "featherstonehaug", "stone", "wolfeschlegelsteinhausen"]
+    names = [" ".join(filter(None, (f, m, s))) for f in firsts for m in ("", "ann", "anna") for s in lasts]
+    src = _people(spark, [(name, "1990-01-02") for name in names])
+    tgt = _people(spark, [(name, f"19{50 + n % 40}-03-0{1 + k}") for n, name in enumerate(names[::-1]) for k in range(4)])
+    for k, threshold in ((1, 69), (3, 69), (3, 68)):
+        settings = LinkSettings(threshold=threshold)
+        everything = L.rank_candidates(L.similarity_join(src, tgt, settings), k)
+        assert everything.count() >= len(names) * k
+        assert _pairs(L.best_targets(src, tgt, settings, k=k)) == _pairs(everything)
+
+
+def test_exact_links_leave_namesakes_to_the_search(spark):
+    src = _people(spark, [("ada stone", "1990-01-02"), ("ada stone", "1991-01-02"), ("ada stone", "1990-01-02")])
+    tgt = _people(spark, [("ada stone", "1980-05-05"), ("ada stone", "1990-01-02"), ("ada stone", "1990-01-02")])
+    links = {(r.src_row_no, r.tgt_row_no, r.is_exact) for r in L.link(src, tgt).collect()}
+    assert links == {(0, 1, True), (1, 0, False), (2, 1, True)}
+    assert L.link(src, tgt).count() == 3
