@@ -181,3 +181,24 @@ def test_outcomes(spark):
     assert {tuple(r)[1:] for r in retention(table, tgt).collect()} == {(1, 2, 2, 1.0), (2, 1, 1, 1.0)}
     links = spark.createDataFrame([("1", 3, "R1"), ("2", 4, None), ("3", 4, None)], "record_id string, tgt_row_no long, license_id string")
     assert [tuple(r) for r in licensure_times(src, links, tgt).collect()] == [("AAS RN", 2020, 3, 2, 0, None)]
+
+
+def test_students_outdone_at_their_first_licences_get_later_ones(spark, monkeypatch):
+    """Namesakes made up for the test: all want the same few licences first."""
+    columns = ["row_no", "{}_id", "individual_name", "individual_birthdate", "individual_gender", "profession"]
+
+    def people(kind, names):
+        rows = [(n, f"{kind}{n}", name, "1990-01-02", "f", "RN") for n, name in enumerate(names)]
+        return spark.createDataFrame(rows, [c.format(kind) for c in columns])
+
+    students = people("record", ["ada stone"] * 7 + ["ada stine", "ida stone"])
+    licences = people("license", ["ada stone"] * 5 + ["ada stones", "ada ston", "bo stone", "ada sten"])
+    src, tgt = standardize_sources(students), standardize_targets(licences)
+    every = match_one_to_one(L.similarity_join(src, tgt), "src_row_no", "tgt_row_no", "points")
+    expected = {(r.src_row_no, r.tgt_row_no) for r in every.collect()}
+    asked = []
+    all_pairs = L.similarity_join
+    monkeypatch.setattr(L, "similarity_join", lambda *a, **k: (asked.append(k.get("best")), all_pairs(*a, **k))[1])
+    found = one_to_one_links(students, licences).collect()
+    assert {(r.src_row_no, r.tgt_row_no) for r in found} == expected and len(found) == len(expected) > L.FEW
+    assert asked[:2] == [L.FEW, L.FEW] and None in asked
